@@ -26,22 +26,24 @@ from orderlens.operators.validate import is_valid, rejected_lines, typed_lines,
 from orderlens.plans.storage import OrderTable, replace_table
 from orderlens.schema import ORDER_COLUMNS
 
-VALID_FLAG = "line_valid"
+# Stage partition column: 'valid' or 'rejected' (text, as partition folders are read back as text).
+LINE_STATUS = "line_status"
 
 
 def stage_lines(lines: DataFrame, stage_path: str) -> DataFrame:
     """Type and validate every line once; write and return them, partitioned by validity."""
-    typed_lines(lines).withColumn(VALID_FLAG, is_valid()).write.mode("overwrite").partitionBy(VALID_FLAG).parquet(stage_path)
+    status = F.when(is_valid(), F.lit("valid")).otherwise(F.lit("rejected"))
+    typed_lines(lines).withColumn(LINE_STATUS, status).write.mode("overwrite").partitionBy(LINE_STATUS).parquet(stage_path)
     return lines.sparkSession.read.parquet(stage_path)
 
 
 def staged_valid(staged: DataFrame) -> DataFrame:
-    return valid_lines(staged.filter(F.col(VALID_FLAG)))
+    return valid_lines(staged.filter(F.col(LINE_STATUS) == "valid"))
 
 
 def write_quarantine(staged: DataFrame, quarantine_path: str) -> DataFrame:
     """Write the invalid staged lines with their reasons; return them read back."""
-    rejected_lines(staged.filter(~F.col(VALID_FLAG))).write.mode("overwrite").parquet(quarantine_path)
+    rejected_lines(staged.filter(F.col(LINE_STATUS) == "rejected")).write.mode("overwrite").parquet(quarantine_path)
     return staged.sparkSession.read.parquet(quarantine_path)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from orderlens.operators.dedupe import first_line_per_order
 from orderlens.operators.joins import keys_not_in
-from orderlens.plans.load import VALID_FLAG, stage_lines, staged_valid, stamp, write_quarantine
+from orderlens.plans.load import LINE_STATUS, stage_lines, staged_valid, stamp, write_quarantine
 from orderlens.plans.storage import OrderTable, part_name
 
 LOG_SCHEMA = StructType(
@@ -71,7 +71,7 @@ class BatchLoader:
         self.table.write_part(stamp(new_orders, load_time), part)
         counts = staged.agg(
             F.count(F.lit(1)).alias("lines_read"),
-            F.count(F.when(F.col(VALID_FLAG), 1)).alias("lines_valid"),
+            F.count(F.when(F.col(LINE_STATUS) == "valid", 1)).alias("lines_valid"),
         )
         inserted = self.table.appended().filter(F.col("part") == part).agg(F.count(F.lit(1)).alias("lines_inserted"))
         entry = counts.crossJoin(inserted).select(

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-import duckdb
 import pytest
 
 from orderlens.operators import report_sql as sql
 from orderlens.plans import report_jobs as jobs
+from tests.sql_reference import duckdb_result
 
 # Report job -> reference SQL of the same report.
 CASES = [
@@ -75,15 +75,6 @@ CASES = [
 UNORDERED = {jobs.enriched_view, *[job for job, _ in CASES if job.__name__.startswith("view_") and job is not jobs.view_preview]}
 
 
-def duckdb_result(folder: str, query: str):
-    """Column names and rows of ``query`` over the folder's order table."""
-    con = duckdb.connect()
-    con.execute(f"CREATE VIEW order_book AS SELECT * FROM read_parquet('{folder}/order_book.parquet')")
-    cursor = con.execute(query)
-    names = [column[0] for column in cursor.description]
-    return names, [tuple(row) for row in cursor.fetchall()]
-
-
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,query", CASES, ids=[job.__name__ for job, _ in CASES])
 def test_report_matches_sql(spark, data_root, folder_name, job, query):
