@@ -55,8 +55,44 @@ def _measures() -> dict[str, tuple[tuple[str, ...], Column]]:
     }
 
 
+class GroupedTotals:
+    """Base aggregates of the enriched view for several groupings at once.
+
+    One scan and one shuffle produce every grouping (``groupingSets``); reports then finish
+    their measures from these small per-group totals instead of rescanning the orders. Pass a
+    ``GroupedTotals`` wherever a report takes the view, for the groupings it was built with.
+    """
+
+    def __init__(self, view: DataFrame, groupings: Sequence[Sequence[str]], unique_orders: bool = True):
+        self.keys = sorted({key for grouping in groupings for key in grouping})
+        self.groupings = [tuple(grouping) for grouping in groupings]
+        base = _base_aggregates(unique_orders)
+        self.aggregates = list(base)
+        self.frame = (
+            view.groupingSets([list(g) for g in self.groupings], *self.keys)
+            .agg(*[agg.alias(name) for name, agg in base.items()], F.grouping_id().alias("_grouping"))
+            .checkpoint(eager=True)
+        )
+
+    def _grouping_id(self, keys: Sequence[str]) -> int:
+        width = len(self.keys)
+        return sum(1 << (width - 1 - i) for i, key in enumerate(self.keys) if key not in keys)
+
+    def totals(self, keys: Sequence[str]) -> DataFrame:
+        """Keys + base aggregates of one grouping; the empty grouping gives exactly one row."""
+        if tuple(keys) not in self.groupings:
+            raise ValueError(f"grouping {tuple(keys)} was not computed")
+        rows = self.frame.filter(F.col("_grouping") == self._grouping_id(keys)).drop("_grouping")
+        aggregates = self.aggregates
+        if keys:
+            return rows.select(*keys, *aggregates)
+        single = rows.sparkSession.range(1).join(rows.select(*aggregates), how="left")
+        counts = ("_orders", "_rows")
+        return single.select(*[F.coalesce(c, F.lit(0)).alias(c) if c in counts else F.col(c) for c in aggregates])
+
+
 def summarize(
-    view: DataFrame,
+    view: DataFrame | GroupedTotals,
     keys: Sequence[str],
     outputs: Sequence[tuple[str, str]],
     unique_orders: bool = True,
@@ -72,8 +108,11 @@ def summarize(
         for agg_name in measures[measure][0]:
             if agg_name not in needed:
                 needed.append(agg_name)
-    aggregates = [base[name].alias(name) for name in needed]
-    grouped = view.groupBy(*keys).agg(*aggregates) if keys else view.agg(*aggregates)
+    if isinstance(view, GroupedTotals):
+        grouped = view.totals(keys)
+    else:
+        aggregates = [base[name].alias(name) for name in needed]
+        grouped = view.groupBy(*keys).agg(*aggregates) if keys else view.agg(*aggregates)
     return grouped.select(*keys, *[measures[m][1].alias(name) for name, m in outputs])
 
 

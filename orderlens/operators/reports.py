@@ -16,7 +16,7 @@ from pyspark.sql.types import DecimalType
 
 from orderlens.functions.calendar import delay_band, sales_month
 from orderlens.functions.money import exact_ratio
-from orderlens.operators.measures import summarize, top
+from orderlens.operators.measures import GroupedTotals, summarize, top
 from orderlens.operators.ranking import global_positions
 
 TOP_CUSTOMERS = 10
@@ -387,15 +387,25 @@ def warehouse_delay_spread(view: DataFrame, unique_orders: bool = True) -> DataF
     return top(report, [_desc("avg_shipping_delay_days"), _asc("warehouse_code")], None)
 
 
-def _with_delay_band(view: DataFrame) -> DataFrame:
+def with_delay_band(view):
+    """Add the delay band label (delay_bucket) and its position (_band) to view rows."""
+    if isinstance(view, GroupedTotals):
+        return view
     label, position = delay_band(F.col("shipping_delay_days"))
     return view.withColumn("delay_bucket", label).withColumn("_band", position)
 
 
+def with_sales_month(view):
+    """Add the 'yyyy-MM' month label (sales_month) to view rows."""
+    if isinstance(view, GroupedTotals):
+        return view
+    return view.withColumn("sales_month", sales_month("order_date"))
+
+
 def warehouse_delay_bands(view: DataFrame) -> DataFrame:
     """Row count and revenue per warehouse and shipping-delay band."""
     report = summarize(
-        _with_delay_band(view),
+        with_delay_band(view),
         ["warehouse_code", "_band", "delay_bucket"],
         [("total_orders", "rows"), ("total_revenue", "revenue")],
     )
@@ -429,7 +439,7 @@ def slowest_regions(view: DataFrame, limit: int = TOP_REGIONS, unique_orders: bo
 def order_value_by_delay(view: DataFrame) -> DataFrame:
     """Per delay band (negative delays in the first): row count, mean row revenue and revenue."""
     report = summarize(
-        _with_delay_band(view),
+        with_delay_band(view),
         ["_band", "delay_bucket"],
         [("total_orders", "rows"), ("avg_order_value", "row_mean_revenue"), ("total_revenue", "revenue")],
     )
@@ -477,7 +487,7 @@ def _by_month() -> WindowSpec:
 
 
 def _monthly(view: DataFrame, outputs, unique_orders: bool = True) -> DataFrame:
-    return summarize(view.withColumn("sales_month", sales_month("order_date")), ["sales_month"], outputs, unique_orders)
+    return summarize(with_sales_month(view), ["sales_month"], outputs, unique_orders)
 
 
 def monthly_revenue(view: DataFrame, unique_orders: bool = True) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import checks, reports
 from orderlens.operators.enrich import sales_view, view_fields
+from orderlens.plans.suite import run_analysis_suite
+from orderlens.plans.workspace import new_run_folder
 from orderlens.sources.tables import read_orders
 
 
@@ -255,3 +257,8 @@ def order_date_range(spark, tables_dir):
 
 def view_preview(spark, tables_dir):
     return checks.preview(orders_view(spark, tables_dir))
+
+
+def analysis_suite(spark, tables_dir):
+    """All forty reports from one pass, written under a new run folder; returns their index."""
+    return run_analysis_suite(read_orders(spark, tables_dir), new_run_folder(spark, "suite"))
