@@ -27,27 +27,38 @@ UNSIGNED_INT_PATTERN = r"^[0-9]+\z"
 AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
-def parse_extract_date(col: Column | str, pivot: int = CENTURY_PIVOT) -> Column:
-    """Parse ``d-Mon-yy`` text into a DATE; impossible days and other forms give NULL."""
-    text = present_text(col)
-    day = F.regexp_extract(text, EXTRACT_DATE_PATTERN, 1).cast("int")
-    month = F.array_position(
-        F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]),
-        F.upper(F.regexp_extract(text, EXTRACT_DATE_PATTERN, 2)),
-    ).cast("int")
-    yy = F.regexp_extract(text, EXTRACT_DATE_PATTERN, 3).cast("int")
+def date_from_text(text: Column, pivot: int = CENTURY_PIVOT) -> Column:
+    """Parse present (stripped, non-missing) ``d-Mon-yy`` text into a DATE, or NULL."""
+    parts = F.split(text, "-")
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.upper(parts[1]))
+    yy = parts[2].cast("int")
     year = F.when(yy < pivot, yy + 2000).otherwise(yy + 1900)
-    iso = F.format_string("%04d-%02d-%02d", year, month, day)
+    iso = F.concat(
+        year.cast("string"), F.lit("-"), F.lpad(month.cast("string"), 2, "0"), F.lit("-"), F.lpad(parts[0], 2, "0")
+    )
     return F.when(text.rlike(EXTRACT_DATE_PATTERN) & (month > 0), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
-def parse_unsigned_int(col: Column | str) -> Column:
-    """ASCII digits only (leading zeros allowed) and at most 2147483647, else NULL."""
-    text = present_text(col)
+def unsigned_int_from_text(text: Column) -> Column:
+    """Present text of ASCII digits only (leading zeros allowed), at most 2147483647, else NULL."""
     return F.when(text.rlike(UNSIGNED_INT_PATTERN), text.try_cast("int"))
 
 
-def parse_amount(col: Column | str, precision: int, scale: int) -> Column:
-    """Fixed-point amount rounded once, half away from zero, to ``scale``; NULL if it does not fit."""
-    text = present_text(col)
+def amount_from_text(text: Column, precision: int, scale: int) -> Column:
+    """Present text as a fixed-point amount rounded once, half away from zero, or NULL if it does not fit."""
     return F.when(text.rlike(AMOUNT_PATTERN), text.try_cast(DecimalType(precision, scale)))
+
+
+def parse_extract_date(col: Column | str, pivot: int = CENTURY_PIVOT) -> Column:
+    """Parse a delivered ``d-Mon-yy`` field into a DATE; impossible days and other forms give NULL."""
+    return date_from_text(present_text(col), pivot)
+
+
+def parse_unsigned_int(col: Column | str) -> Column:
+    """Type a delivered digits-only field as int; anything else gives NULL."""
+    return unsigned_int_from_text(present_text(col))
+
+
+def parse_amount(col: Column | str, precision: int, scale: int) -> Column:
+    """Type a delivered amount field as ``decimal(precision, scale)``; invalid text gives NULL."""
+    return amount_from_text(present_text(col), precision, scale)

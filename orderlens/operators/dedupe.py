@@ -21,9 +21,10 @@ def with_arrival(valid: DataFrame, batches: DataFrame) -> DataFrame:
     return valid.join(broadcast_if_small(arrival), "batch_id", "left")
 
 
-def arrival_order_key() -> F.Column:
+def arrival_order_key(*leading: F.Column) -> F.Column:
     """Load order of a line: files by arrival (unknown files last), then batch id, then line."""
     return F.struct(
+        *leading,
         F.col("received_at").isNull().alias("arrival_unknown"),
         F.col("received_at"),
         F.col("batch_id"),
@@ -40,3 +41,26 @@ def first_line_per_order(valid: DataFrame, batches: DataFrame) -> DataFrame:
         .agg(F.min_by(payload, arrival_order_key()).alias("kept"))
     )
     return winners.select("order_number", "kept.*")
+
+
+def first_valid_line_per_order(typed: DataFrame, batches: DataFrame) -> DataFrame:
+    """Like ``first_line_per_order`` but from typed lines that still include invalid ones.
+
+    Invalid lines sort after every valid line of their order number inside the aggregate, and
+    groups whose winner is invalid are dropped afterwards. Filtering the typed lines first
+    would let Catalyst push the whole validation expression below the typing projection and
+    evaluate it twice.
+    """
+    invalid = F.size("reasons") > 0
+    payload = F.struct(
+        invalid.alias("_invalid"),
+        *[F.col(c) for c in ORDER_VALUE_COLUMNS if c != "order_number"],
+        "batch_id",
+        "line_number",
+    )
+    winners = (
+        with_arrival(typed, batches)
+        .groupBy("order_number")
+        .agg(F.min_by(payload, arrival_order_key(invalid.alias("_invalid"))).alias("kept"))
+    )
+    return winners.filter(~F.col("kept._invalid")).select("order_number", "kept.*").drop("_invalid")

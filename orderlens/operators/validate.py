@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.parsing import parse_amount, parse_extract_date, parse_unsigned_int
+from orderlens.functions.parsing import (
+    amount_from_text,
+    date_from_text,
+    parse_amount,
+    parse_extract_date,
+    parse_unsigned_int,
+    unsigned_int_from_text,
+)
 from orderlens.functions.text import present_text, strip_blanks
 from orderlens.schema import AMOUNT_COLUMNS, DATE_COLUMNS, INTEGER_COLUMNS, ORDER_VALUE_COLUMNS, TEXT_LIMITS
 
@@ -40,22 +47,41 @@ def parsed_amounts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _typed_fields() -> dict[str, tuple[Column, Column, str]]:
-    """Stored column -> (typed value, present text, wording of the parse failure)."""
-    fields: dict[str, tuple[Column, Column, str]] = {}
-    for name in TEXT_LIMITS:
-        fields[name] = (present_text(name), present_text(name), "")
-    for name in DATE_COLUMNS:
-        fields[name] = (parse_extract_date(name), present_text(name), "is not a d-Mon-yy calendar date")
-    for name in INTEGER_COLUMNS:
-        fields[name] = (parse_unsigned_int(name), present_text(name), "is not an unsigned integer within int")
-    for name, (src, p, s) in AMOUNT_COLUMNS.items():
-        fields[name] = (
-            parse_amount(src, p, s),
-            present_text(src),
-            f"is not an amount that fits decimal({p},{s})",
-        )
-    return fields
+def spread_over_cores(lines: DataFrame) -> DataFrame:
+    """Round-robin ``lines`` over all cores when they arrive in fewer tasks than there are cores.
+
+    Typing is CPU-bound; an input of one large unsplittable file would otherwise be parsed by one
+    task. Inputs already split into enough tasks pass through without a shuffle.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
+def _source(name: str) -> str:
+    """Extract field a stored column is typed from."""
+    return AMOUNT_COLUMNS[name][0] if name in AMOUNT_COLUMNS else name
+
+
+def _typed_value(name: str, text: Column) -> Column:
+    if name in DATE_COLUMNS:
+        return date_from_text(text)
+    if name in INTEGER_COLUMNS:
+        return unsigned_int_from_text(text)
+    if name in AMOUNT_COLUMNS:
+        _, precision, scale = AMOUNT_COLUMNS[name]
+        return amount_from_text(text, precision, scale)
+    return text
+
+
+def _failure(name: str) -> str:
+    if name in DATE_COLUMNS:
+        return "is not a d-Mon-yy calendar date"
+    if name in INTEGER_COLUMNS:
+        return "is not an unsigned integer within int"
+    _, precision, scale = AMOUNT_COLUMNS[name]
+    return f"is not an amount that fits decimal({precision},{scale})"
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
@@ -63,24 +89,36 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 
     Columns: batch_id, line_number, delivered_order_number, the 13 stored value columns (NULL
     where a field is missing or does not parse) and ``reasons`` (array of failed rules, empty for a
-    valid line).
+    valid line). Three stacked projections (present text, typed values, rules) let each field be
+    cleaned and parsed once; Catalyst keeps them apart because the parsed values are reused.
     """
-    fields = _typed_fields()
-    checks: list[Column] = [
-        F.when(F.col("corrupt_line").isNotNull(), F.lit("line does not have 13 fields")),
-    ]
-    for name, (value, text, failure) in fields.items():
-        source = AMOUNT_COLUMNS[name][0] if name in AMOUNT_COLUMNS else name
+    texts = spread_over_cores(lines).select(
+        *LINE_KEYS,
+        "corrupt_line",
+        F.col("order_number").alias("delivered_order_number"),
+        *[present_text(_source(name)).alias(f"_text_{name}") for name in ORDER_VALUE_COLUMNS],
+    )
+    typed = texts.select(
+        *LINE_KEYS,
+        "corrupt_line",
+        "delivered_order_number",
+        *[F.col(f"_text_{name}") for name in ORDER_VALUE_COLUMNS],
+        *[_typed_value(name, F.col(f"_text_{name}")).alias(name) for name in ORDER_VALUE_COLUMNS],
+    )
+    checks: list[Column] = [F.when(F.col("corrupt_line").isNotNull(), F.lit("line does not have 13 fields"))]
+    for name in ORDER_VALUE_COLUMNS:
+        text = F.col(f"_text_{name}")
+        source = _source(name)
         checks.append(F.when(text.isNull(), F.lit(f"{source} is missing")))
         if name in TEXT_LIMITS:
             limit = TEXT_LIMITS[name]
             checks.append(F.when(F.char_length(text) > limit, F.lit(f"{source} is longer than {limit} characters")))
         else:
-            checks.append(F.when(text.isNotNull() & value.isNull(), F.lit(f"{source} {failure}")))
-    return lines.select(
+            checks.append(F.when(text.isNotNull() & F.col(name).isNull(), F.lit(f"{source} {_failure(name)}")))
+    return typed.select(
         *LINE_KEYS,
-        F.col("order_number").alias("delivered_order_number"),
-        *[fields[name][0].alias(name) for name in ORDER_VALUE_COLUMNS],
+        "delivered_order_number",
+        *ORDER_VALUE_COLUMNS,
         F.array_compact(F.array(*checks)).alias("reasons"),
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import validate
 from orderlens.operators.batches import batch_completeness
-from orderlens.operators.dedupe import first_line_per_order
+from orderlens.operators.dedupe import first_line_per_order, first_valid_line_per_order
 from orderlens.plans.load import load_order_extract, merge_new_orders, stage_lines, staged_valid, write_quarantine
 from orderlens.plans.resume import BatchLoader
 from orderlens.plans.storage import OrderTable, part_name, replace_table, write_date_layout
@@ -59,7 +59,7 @@ def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unique_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First valid line per order number, with the batch_id and line_number kept."""
     lines = read_extract_lines(spark, tables_dir)
-    kept = first_line_per_order(validate.valid_lines(validate.typed_lines(lines)), read_batches(spark, tables_dir))
+    kept = first_valid_line_per_order(validate.typed_lines(lines), read_batches(spark, tables_dir))
     return kept.select(*ORDER_VALUE_COLUMNS, "batch_id", "line_number")
 
 

@@ -101,16 +101,12 @@ def merge_new_orders(
     at = merge_time or dt.datetime.now()
     staged = stage_lines(lines, stage_path)
     write_quarantine(staged, quarantine_path)
-    kept = first_line_per_order(staged_valid(staged), batches)
+    # Kept once: the key check below reads the kept orders more than once.
+    kept = first_line_per_order(staged_valid(staged), batches).checkpoint(eager=True)
     new_orders = keys_not_in(kept, table.read(exclude_from=part), "order_number")
     table.write_part(stamp(new_orders, at), part)
     return table.read()
 
 
-def kept_orders(lines: DataFrame, batches: DataFrame) -> DataFrame:
-    """First valid line per order number, without writing anything (for inspection)."""
-    return first_line_per_order(valid_lines(typed_lines(lines)), batches)
-
-
 def order_columns(rows: DataFrame) -> DataFrame:
     return rows.select(*ORDER_COLUMNS)

@@ -66,7 +66,8 @@ class BatchLoader:
         folder = f"{self.work_path}/batch={batch_id}"
         staged = stage_lines(lines.filter(F.col("batch_id") == batch_id), f"{folder}/stage")
         write_quarantine(staged, f"{self.work_path}/quarantine/batch_id={batch_id}")
-        kept = first_line_per_order(staged_valid(staged), batches)
+        # Kept once: the key check below reads the kept orders more than once.
+        kept = first_line_per_order(staged_valid(staged), batches).checkpoint(eager=True)
         new_orders = keys_not_in(kept, self.table.read(exclude_from=part), "order_number")
         self.table.write_part(stamp(new_orders, load_time), part)
         counts = staged.agg(

@@ -8,6 +8,8 @@ small totals, and finishes every report from them, writing each to its own folde
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,15 +79,23 @@ def suite_totals(orders: DataFrame) -> GroupedTotals:
     return GroupedTotals(view, SUITE_GROUPINGS)
 
 
-def run_analysis_suite(orders: DataFrame, output_root: str) -> DataFrame:
-    """Write all forty reports under ``output_root/<report>``; return report, rows and path."""
+def run_analysis_suite(orders: DataFrame, output_root: str, concurrent_jobs: int = 8) -> DataFrame:
+    """Write all forty reports under ``output_root/<report>``; return report, rows and path.
+
+    After the one scan, each report is a small job over the checkpointed totals; up to
+    ``concurrent_jobs`` of them are submitted at once so the cluster is not idle between them.
+    """
     spark = orders.sparkSession
     totals = suite_totals(orders)
-    written = []
-    for name, report in SUITE_REPORTS:
+
+    def write(item):
+        name, report = item
         path = f"{output_root}/{name}"
         report(totals).coalesce(1).write.mode("overwrite").parquet(path)
-        written.append((name, path))
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=concurrent_jobs) as pool:
+        written = list(pool.map(write, SUITE_REPORTS))
     index = None
     for position, (name, path) in enumerate(written):
         counted = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(

@@ -49,7 +49,8 @@ class ExtractStream:
         part = part_name(epoch_id)
         staged = stage_lines(lines, f"{self.work_path}/stage/epoch={epoch_id}")
         write_quarantine(staged, f"{self.work_path}/quarantine/epoch={epoch_id}")
-        kept = first_line_per_order(staged_valid(staged), self.batches)
+        # Kept once: the key check below reads the kept orders more than once.
+        kept = first_line_per_order(staged_valid(staged), self.batches).checkpoint(eager=True)
         new_orders = keys_not_in(kept, self.table.read(exclude_from=part), "order_number")
         self.table.write_part(stamp(new_orders, dt.datetime.now()), part)
         if self.summary_path is not None:
