@@ -135,3 +135,10 @@ MERGED_MONTHLY_REVENUE_SQL = f"""WITH m AS ({MERGED_ORDERS_SQL})
 SELECT strftime(order_date, '%Y-%m') AS sales_month, CAST(count(DISTINCT order_number) AS BIGINT) AS total_orders,
   CAST(sum(total_revenue) AS DECIMAL(26,2)) AS monthly_revenue
 FROM m GROUP BY 1 ORDER BY 1"""
+
+# The stored table as it is: a layout rewrite must return exactly these rows.
+STORED_ORDERS_SQL = f"SELECT {_VALUES}, created_at FROM order_book"
+
+# Kept orders the stored table does not hold, with the line each came from.
+NEW_KEPT_ORDERS_SQL = f"""SELECT * FROM ({UNIQUE_ORDERS_SQL}) k
+WHERE k.order_number NOT IN (SELECT order_number FROM order_book)"""
