@@ -103,7 +103,7 @@ def merge_new_orders(
     write_quarantine(staged, quarantine_path)
     # Kept once: the key check below reads the kept orders more than once.
     kept = first_line_per_order(staged_valid(staged), batches).checkpoint(eager=True)
-    new_orders = keys_not_in(kept, table.read(exclude_from=part), "order_number")
+    new_orders = keys_not_in(kept, table.read(without_part=part), "order_number")
     table.write_part(stamp(new_orders, at), part)
     return table.read()
 

@@ -68,7 +68,7 @@ class BatchLoader:
         write_quarantine(staged, f"{self.work_path}/quarantine/batch_id={batch_id}")
         # Kept once: the key check below reads the kept orders more than once.
         kept = first_line_per_order(staged_valid(staged), batches).checkpoint(eager=True)
-        new_orders = keys_not_in(kept, self.table.read(exclude_from=part), "order_number")
+        new_orders = keys_not_in(kept, self.table.read(without_part=part), "order_number")
         self.table.write_part(stamp(new_orders, load_time), part)
         counts = staged.agg(
             F.count(F.lit(1)).alias("lines_read"),

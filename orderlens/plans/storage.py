@@ -46,16 +46,20 @@ class OrderTable:
                 return self.spark.createDataFrame([], APPENDED_SCHEMA)
             raise
 
-    def appended(self, exclude_from: str | None = None) -> DataFrame:
+    def appended(self, without_part: str | None = None) -> DataFrame:
         """Appended rows with their source batch_id, line_number and part name."""
         rows = self._appended()
-        if exclude_from is not None:
-            rows = rows.filter(F.col(PART_COLUMN) < exclude_from)
+        if without_part is not None:
+            rows = rows.filter(F.col(PART_COLUMN) != without_part)
         return rows
 
-    def read(self, exclude_from: str | None = None) -> DataFrame:
-        """All stored rows (14 columns), leaving out parts named ``exclude_from`` or later."""
-        rows = self.appended(exclude_from).select(*ORDER_COLUMNS)
+    def read(self, without_part: str | None = None) -> DataFrame:
+        """All stored rows (14 columns), optionally leaving out one part.
+
+        A job that is repeating the writing of a part compares against the table without that
+        part, so the repeat sees exactly what the first attempt saw.
+        """
+        rows = self.appended(without_part).select(*ORDER_COLUMNS)
         for path in self.base_paths:
             rows = self.spark.read.parquet(path).select(*ORDER_COLUMNS).unionByName(rows)
         return rows

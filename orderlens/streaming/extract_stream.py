@@ -51,7 +51,7 @@ class ExtractStream:
         write_quarantine(staged, f"{self.work_path}/quarantine/epoch={epoch_id}")
         # Kept once: the key check below reads the kept orders more than once.
         kept = first_line_per_order(staged_valid(staged), self.batches).checkpoint(eager=True)
-        new_orders = keys_not_in(kept, self.table.read(exclude_from=part), "order_number")
+        new_orders = keys_not_in(kept, self.table.read(without_part=part), "order_number")
         self.table.write_part(stamp(new_orders, dt.datetime.now()), part)
         if self.summary_path is not None:
             added = self.table.appended().filter(F.col(PART_COLUMN) == part).select(*ORDER_COLUMNS)
