@@ -120,8 +120,8 @@ def high_revenue_low_margin(view: DataFrame, unique_orders: bool = True) -> Data
 
 def _with_latest_order(per_group: DataFrame) -> DataFrame:
     """Attach the latest order date over all rows, taken from the per-group latest dates."""
-    latest = per_group.agg(F.max("last_order_date").alias("_latest"))
-    return per_group.crossJoin(F.broadcast(latest))
+    latest = per_group.agg(F.max("last_order_date")).scalar()
+    return per_group.withColumn("_latest", latest)
 
 
 def lapsed_customers(view: DataFrame, limit: int = TOP_CUSTOMERS, unique_orders: bool = True) -> DataFrame:
@@ -285,11 +285,11 @@ def channel_margin(view: DataFrame) -> DataFrame:
 def channel_revenue_share(view: DataFrame) -> DataFrame:
     """Each channel's percentage of all revenue (the total is summed from the channel rows)."""
     per_channel = summarize(view, ["channel"], [("total_revenue", "revenue")])
-    overall = per_channel.agg(F.sum("total_revenue").alias("_all_revenue"))
-    report = per_channel.crossJoin(F.broadcast(overall)).select(
+    overall = per_channel.agg(F.sum("total_revenue")).scalar()
+    report = per_channel.select(
         "channel",
         "total_revenue",
-        exact_ratio(F.lit(100) * F.col("total_revenue"), F.col("_all_revenue")).alias("revenue_contribution_pct"),
+        exact_ratio(F.lit(100) * F.col("total_revenue"), overall).alias("revenue_contribution_pct"),
     )
     return top(report, [_desc("revenue_contribution_pct"), _asc("channel")], None)
 

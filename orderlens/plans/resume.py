@@ -74,8 +74,8 @@ class BatchLoader:
             F.count(F.lit(1)).alias("lines_read"),
             F.count(F.when(F.col(LINE_STATUS) == "valid", 1)).alias("lines_valid"),
         )
-        inserted = self.table.appended().filter(F.col("part") == part).agg(F.count(F.lit(1)).alias("lines_inserted"))
-        entry = counts.crossJoin(inserted).select(
+        inserted = self.table.appended().filter(F.col("part") == part).agg(F.count(F.lit(1))).scalar()
+        entry = counts.withColumn("lines_inserted", inserted).select(
             F.lit(batch_id).cast("bigint").alias("batch_id"),
             "lines_read",
             "lines_valid",
