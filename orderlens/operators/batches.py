@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.operators.joins import broadcast_if_small
+
 
 def batch_completeness(lines: DataFrame, batches: DataFrame) -> DataFrame:
     """One row per delivered file with the lines read, the declared count and any earlier copy.
@@ -36,3 +38,64 @@ def batch_completeness(lines: DataFrame, batches: DataFrame) -> DataFrame:
         )
         .orderBy("batch_id")
     )
+
+
+def rejection_summary(typed: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per delivered file and failed rule, the number of rejected lines breaking that rule.
+
+    ``typed`` holds every typed line with its ``reasons`` (``operators.validate.typed_lines``). A
+    line that breaks several rules counts once under each. Counts are partial per task before the
+    shuffle on (file, rule), so a file that is mostly rejected is never gathered in one task; the
+    file names are attached to the few aggregated rows.
+    """
+    per_rule = (
+        typed.filter(F.size("reasons") > 0)
+        .select("batch_id", F.explode("reasons").alias("reason"))
+        .groupBy("batch_id", "reason")
+        .agg(F.count(F.lit(1)).alias("rejected_lines"))
+    )
+    return (
+        per_rule.join(batches.select("batch_id", "file_name"), "batch_id")
+        .select("batch_id", "file_name", "reason", "rejected_lines")
+        .orderBy("batch_id", "reason")
+    )
+
+
+# Months an order may precede its file's extract date before the line counts as reported late.
+LATE_AFTER_MONTHS = 2
+
+
+def late_lines_by_file(valid: DataFrame, batches: DataFrame, months: int = LATE_AFTER_MONTHS) -> DataFrame:
+    """Per delivered file: valid lines ordered long before the file was cut, and lines dated after it.
+
+    A line is late when its order date lies more than ``months`` calendar months before the file's
+    extract date; ``late_revenue`` sums their revenue. ``future_lines`` counts order dates after the
+    extract date, which point at a misread year. Every delivered file appears, with zeros when it
+    has no valid lines. ``batches`` is the file list; it is broadcast only after its size is checked.
+    """
+    files = broadcast_if_small(batches.select("batch_id", "extract_date"))
+    dated = valid.select("batch_id", "order_date", "total_revenue").join(files, "batch_id")
+    late = F.col("order_date") < F.add_months("extract_date", -months)
+    per_file = dated.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("valid_lines"),
+        F.count(F.when(late, 1)).alias("late_lines"),
+        F.sum(F.when(late, F.col("total_revenue"))).alias("late_revenue"),
+        F.min("order_date").alias("oldest_order_date"),
+        F.count(F.when(F.col("order_date") > F.col("extract_date"), 1)).alias("future_lines"),
+    )
+    revenue_type = per_file.schema["late_revenue"].dataType
+    return (
+        batches.select("batch_id", "file_name", "extract_date")
+        .join(per_file, "batch_id", "left")
+        .select(
+            "batch_id",
+            "file_name",
+            "extract_date",
+            F.coalesce("valid_lines", F.lit(0)).alias("valid_lines"),
+            F.coalesce("late_lines", F.lit(0)).alias("late_lines"),
+            F.coalesce("late_revenue", F.lit(0).cast(revenue_type)).alias("late_revenue"),
+            "oldest_order_date",
+            F.coalesce("future_lines", F.lit(0)).alias("future_lines"),
+        )
+        .orderBy("batch_id")
+    )

@@ -7,6 +7,8 @@ return the same rows as the DataFrame jobs that type, validate and deduplicate e
 from __future__ import annotations
 
 from orderlens.functions.parsing import CENTURY_PIVOT, MONTH_ABBREVIATIONS
+from orderlens.operators.batches import LATE_AFTER_MONTHS
+from orderlens.schema import AMOUNT_COLUMNS, DATE_COLUMNS, INTEGER_COLUMNS, ORDER_VALUE_COLUMNS, TEXT_LIMITS
 
 
 def _clean(field: str) -> str:
@@ -142,3 +144,49 @@ STORED_ORDERS_SQL = f"SELECT {_VALUES}, created_at FROM order_book"
 # Kept orders the stored table does not hold, with the line each came from.
 NEW_KEPT_ORDERS_SQL = f"""SELECT * FROM ({UNIQUE_ORDERS_SQL}) k
 WHERE k.order_number NOT IN (SELECT order_number FROM order_book)"""
+
+
+def _rule_checks() -> list[tuple[str, str]]:
+    """(reason, SQL condition over order_extract) for every validation rule, in rule order."""
+    rules = [("line does not have 13 fields", "corrupt_line IS NOT NULL")]
+    for name in ORDER_VALUE_COLUMNS:
+        source = AMOUNT_COLUMNS[name][0] if name in AMOUNT_COLUMNS else name
+        text = _present(source)
+        rules.append((f"{source} is missing", f"{text} IS NULL"))
+        if name in TEXT_LIMITS:
+            limit = TEXT_LIMITS[name]
+            rules.append((f"{source} is longer than {limit} characters", f"length({text}) > {limit}"))
+        elif name in DATE_COLUMNS:
+            rules.append((f"{source} is not a d-Mon-yy calendar date", f"{text} IS NOT NULL AND {_date(source)} IS NULL"))
+        elif name in INTEGER_COLUMNS:
+            rules.append((f"{source} is not an unsigned integer within int", f"{text} IS NOT NULL AND {_integer(source)} IS NULL"))
+        else:
+            _, precision, scale = AMOUNT_COLUMNS[name]
+            rules.append((
+                f"{source} is not an amount that fits decimal({precision},{scale})",
+                f"{text} IS NOT NULL AND {_amount(source, precision, scale)} IS NULL",
+            ))
+    return rules
+
+
+# Rejected lines per file and broken rule; a line breaking several rules counts under each.
+REJECTED_REASONS_SQL = "WITH r AS (\n" + "\nUNION ALL\n".join(
+    f"  SELECT batch_id, '{reason}' AS reason FROM order_extract WHERE {condition}" for reason, condition in _rule_checks()
+) + """
+)
+SELECT r.batch_id, b.file_name, r.reason, CAST(count(*) AS BIGINT) AS rejected_lines
+FROM r JOIN load_batches b USING (batch_id) GROUP BY r.batch_id, b.file_name, r.reason ORDER BY r.batch_id, r.reason"""
+
+# Valid lines per file, with those ordered more than LATE_AFTER_MONTHS months before the file's extract date.
+LATE_LINES_SQL = f"""WITH v AS ({VALID_LINES_SQL}), a AS (
+  SELECT v.batch_id, count(*) AS valid_lines,
+    count(*) FILTER (WHERE v.order_date < b.extract_date - INTERVAL {LATE_AFTER_MONTHS} MONTH) AS late_lines,
+    sum(v.total_revenue) FILTER (WHERE v.order_date < b.extract_date - INTERVAL {LATE_AFTER_MONTHS} MONTH) AS late_revenue,
+    min(v.order_date) AS oldest_order_date,
+    count(*) FILTER (WHERE v.order_date > b.extract_date) AS future_lines
+  FROM v JOIN load_batches b USING (batch_id) GROUP BY v.batch_id
+)
+SELECT b.batch_id, b.file_name, b.extract_date, CAST(coalesce(a.valid_lines, 0) AS BIGINT) AS valid_lines,
+  CAST(coalesce(a.late_lines, 0) AS BIGINT) AS late_lines, CAST(coalesce(a.late_revenue, 0) AS DECIMAL(26,2)) AS late_revenue,
+  a.oldest_order_date, CAST(coalesce(a.future_lines, 0) AS BIGINT) AS future_lines
+FROM load_batches b LEFT JOIN a USING (batch_id) ORDER BY b.batch_id"""

@@ -306,3 +306,16 @@ VIEW_YEAR_QUARTER_SQL = f"{VIEW_CTE}SELECT order_number, order_year, order_quart
 IMPORTED_ROW_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS imported_rows FROM order_book"
 ORDER_DATE_RANGE_SQL = "SELECT min(order_date) AS first_order_date, max(order_date) AS last_order_date FROM order_book"
 VIEW_PREVIEW_SQL = f"{VIEW_CTE}SELECT {_VIEW_COLUMNS} FROM v ORDER BY order_number LIMIT 5"
+
+# Customers per month, those who also ordered the calendar month before, and the retention rate.
+CUSTOMER_MONTHLY_RETENTION_SQL = """WITH cm AS (
+  SELECT DISTINCT customer_name_index AS customer_id, CAST(date_trunc('month', order_date) AS DATE) AS m FROM order_book
+), per AS (
+  SELECT c.m, count(*) AS active, count(p.customer_id) AS returning
+  FROM cm c LEFT JOIN cm p ON p.customer_id = c.customer_id AND p.m = CAST(c.m - INTERVAL 1 MONTH AS DATE)
+  GROUP BY c.m
+)
+SELECT strftime(a.m, '%Y-%m') AS sales_month, CAST(a.active AS BIGINT) AS active_customers,
+  CAST(a.returning AS BIGINT) AS returning_customers, CAST(coalesce(b.active, 0) AS BIGINT) AS previous_month_customers,
+  """ + _ratio("100 * a.returning", "coalesce(b.active, 0)", 0) + """ AS retention_pct
+FROM per a LEFT JOIN per b ON b.m = CAST(a.m - INTERVAL 1 MONTH AS DATE) ORDER BY sales_month"""

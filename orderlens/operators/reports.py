@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from orderlens.functions.calendar import delay_band, sales_month
-from orderlens.functions.money import exact_ratio
+from orderlens.functions.calendar import delay_band, month_start, sales_month
+from orderlens.functions.money import WHOLE_NUMBER, exact_ratio
 from orderlens.operators.measures import GroupedTotals, summarize, top
 from orderlens.operators.ranking import global_positions
 
@@ -563,3 +563,44 @@ def approx_monthly_active_customers(view: DataFrame, relative_error: float = 0.0
         None,
     )
 
+
+
+def customer_monthly_retention(view: DataFrame) -> DataFrame:
+    """Per calendar month with orders: customers ordering, and how many of them also ordered the month before.
+
+    ``retention_pct`` is returning customers as a percentage of the previous calendar month's
+    customers, NULL when that month had none (the first month, or after a month without orders).
+    Orders collapse to one row per customer and month before any shuffle, so a customer holding a
+    large share of the orders weighs one row per month; the per-customer window then sees at most
+    one row per month of history, and the final window runs over one row per month.
+    """
+    customer_months = view.select("customer_id", month_start("order_date").alias("_month")).distinct()
+    history = Window.partitionBy("customer_id").orderBy("_month")
+    returning = F.lag("_month").over(history) == F.add_months("_month", -1)
+    per_month = (
+        customer_months.select("_month", returning.alias("_returning"))
+        .groupBy("_month")
+        .agg(
+            F.count(F.lit(1)).alias("active_customers"),
+            F.count(F.when(F.col("_returning"), 1)).alias("returning_customers"),
+        )
+    )
+    months = Window.orderBy("_month")
+    previous = F.when(
+        F.lag("_month").over(months) == F.add_months("_month", -1), F.lag("active_customers").over(months)
+    ).otherwise(F.lit(0))
+    report = per_month.select("_month", "active_customers", "returning_customers", previous.alias("previous_month_customers"))
+    return top(
+        report.select(
+            sales_month("_month").alias("sales_month"),
+            "active_customers",
+            "returning_customers",
+            "previous_month_customers",
+            exact_ratio(
+                (F.lit(100) * F.col("returning_customers")).cast(WHOLE_NUMBER),
+                F.col("previous_month_customers").cast(WHOLE_NUMBER),
+            ).alias("retention_pct"),
+        ),
+        [_asc("sales_month")],
+        None,
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import validate
-from orderlens.operators.batches import batch_completeness
+from orderlens.operators.batches import batch_completeness, late_lines_by_file, rejection_summary
 from orderlens.operators.dedupe import first_line_per_order, first_valid_line_per_order
 from orderlens.plans.load import load_order_extract, merge_new_orders, stage_lines, staged_valid, write_quarantine
 from orderlens.plans.resume import BatchLoader
@@ -122,6 +122,18 @@ def batch_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch_completeness(read_extract_lines(spark, tables_dir), read_batches(spark, tables_dir))
 
 
+def rejected_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file and failed rule, the count of rejected lines (feedback for the sender)."""
+    typed = validate.typed_lines(read_extract_lines(spark, tables_dir))
+    return rejection_summary(typed, read_batches(spark, tables_dir))
+
+
+def late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file, valid lines ordered months before the file's extract date, and their revenue."""
+    valid = validate.valid_lines(validate.typed_lines(read_extract_lines(spark, tables_dir)))
+    return late_lines_by_file(valid, read_batches(spark, tables_dir))
+
+
 def incremental_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly summary of the stored table, then refreshed for the orders one merge adds."""
     run = new_run_folder(spark, "summary")

@@ -207,6 +207,10 @@ def approx_monthly_active_customers(spark, tables_dir):
     return reports.approx_monthly_active_customers(orders_view(spark, tables_dir))
 
 
+def customer_monthly_retention(spark, tables_dir):
+    return reports.customer_monthly_retention(orders_view(spark, tables_dir))
+
+
 def approx_channel_revenue_quantiles(spark, tables_dir):
     return reports.approx_channel_revenue_quantiles(orders_view(spark, tables_dir))
 

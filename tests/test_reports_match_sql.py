@@ -58,6 +58,7 @@ CASES = [
     (jobs.warehouse_delay_bands, sql.WAREHOUSE_DELAY_BANDS_SQL),
     (jobs.customer_scorecard, sql.CUSTOMER_SCORECARD_SQL),
     (jobs.product_monthly_sales, sql.PRODUCT_MONTHLY_SALES_SQL),
+    (jobs.customer_monthly_retention, sql.CUSTOMER_MONTHLY_RETENTION_SQL),
     (jobs.enriched_view, sql.ENRICHED_VIEW_SQL),
     (jobs.view_total_cost, sql.VIEW_TOTAL_COST_SQL),
     (jobs.view_profit, sql.VIEW_PROFIT_SQL),
