@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -604,3 +604,42 @@ def customer_monthly_retention(view: DataFrame) -> DataFrame:
         [_asc("sales_month")],
         None,
     )
+
+
+# Dash and hyphen look-alikes folded to an ASCII hyphen-minus when comparing labels: hyphen,
+# non-breaking hyphen, figure dash, en dash, em dash, minus sign, small and full-width hyphen-minus.
+LOOKALIKE_HYPHENS = "‐‑‒–—−﹣－"
+
+# Collation under which labels differing only in letter case or accents compare equal.
+CASE_ACCENT_BLIND = "UNICODE_CI_AI"
+
+
+def label_key(label: Column | str) -> Column:
+    """Comparison key of a text label: look-alike hyphens folded, then case- and accent-blind."""
+    text = F.col(label) if isinstance(label, str) else label
+    folded = F.translate(text, LOOKALIKE_HYPHENS, "-" * len(LOOKALIKE_HYPHENS))
+    return F.collate(folded, CASE_ACCENT_BLIND)
+
+
+def channel_label_variants(view: DataFrame) -> DataFrame:
+    """Channel labels spelled more than one way (case, accents, look-alike hyphens), per spelling.
+
+    Each row is one exact spelling within a group of spellings that compare equal under
+    ``label_key``: the group's ``canonical_label`` (its spelling with the most orders, ties to the
+    smallest text), the spelling, its orders and revenue, and the group's number of spellings.
+    Totals are taken per exact spelling first (partial, then one shuffle), so the grouping of
+    spellings runs over one row per distinct label, never over the orders.
+    """
+    per_spelling = view.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("total_orders"), F.sum("total_revenue").alias("total_revenue")
+    )
+    group = Window.partitionBy(label_key("channel"))
+    by_orders = group.orderBy(F.col("total_orders").desc(), F.col("channel").asc())
+    report = per_spelling.select(
+        F.first("channel").over(by_orders).alias("canonical_label"),
+        "channel",
+        "total_orders",
+        "total_revenue",
+        F.count(F.lit(1)).over(group).alias("spellings"),
+    ).filter(F.col("spellings") > 1)
+    return top(report, [_asc("canonical_label"), _desc("total_orders"), _asc("channel")], None)

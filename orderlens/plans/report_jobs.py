@@ -211,6 +211,10 @@ def customer_monthly_retention(spark, tables_dir):
     return reports.customer_monthly_retention(orders_view(spark, tables_dir))
 
 
+def channel_label_variants(spark, tables_dir):
+    return reports.channel_label_variants(orders_view(spark, tables_dir))
+
+
 def approx_channel_revenue_quantiles(spark, tables_dir):
     return reports.approx_channel_revenue_quantiles(orders_view(spark, tables_dir))
 
