@@ -46,11 +46,14 @@ def rejection_summary(typed: DataFrame, batches: DataFrame) -> DataFrame:
     ``typed`` holds every typed line with its ``reasons`` (``operators.validate.typed_lines``). A
     line that breaks several rules counts once under each. Counts are partial per task before the
     shuffle on (file, rule), so a file that is mostly rejected is never gathered in one task; the
-    file names are attached to the few aggregated rows.
+    file names are attached to the few aggregated rows. ``explode_outer`` gives valid lines (no
+    reasons) one NULL reason, dropped after the generator: a plain ``explode`` would make Catalyst
+    infer a non-empty filter and push the whole validation expression below the typing
+    projection, evaluating it twice.
     """
     per_rule = (
-        typed.filter(F.size("reasons") > 0)
-        .select("batch_id", F.explode("reasons").alias("reason"))
+        typed.select("batch_id", F.explode_outer("reasons").alias("reason"))
+        .filter(F.col("reason").isNotNull())
         .groupBy("batch_id", "reason")
         .agg(F.count(F.lit(1)).alias("rejected_lines"))
     )
@@ -65,23 +68,29 @@ def rejection_summary(typed: DataFrame, batches: DataFrame) -> DataFrame:
 LATE_AFTER_MONTHS = 2
 
 
-def late_lines_by_file(valid: DataFrame, batches: DataFrame, months: int = LATE_AFTER_MONTHS) -> DataFrame:
+def late_lines_by_file(typed: DataFrame, batches: DataFrame, months: int = LATE_AFTER_MONTHS) -> DataFrame:
     """Per delivered file: valid lines ordered long before the file was cut, and lines dated after it.
 
-    A line is late when its order date lies more than ``months`` calendar months before the file's
+    ``typed`` holds every typed line with its ``reasons``; only valid lines (no reasons) count. A
+    line is late when its order date lies more than ``months`` calendar months before the file's
     extract date; ``late_revenue`` sums their revenue. ``future_lines`` counts order dates after the
     extract date, which point at a misread year. Every delivered file appears, with zeros when it
     has no valid lines. ``batches`` is the file list; it is broadcast only after its size is checked.
+    Validity is a condition inside the aggregates rather than a filter, so the validation
+    expression is evaluated once, after the typing projection.
     """
     files = broadcast_if_small(batches.select("batch_id", "extract_date"))
-    dated = valid.select("batch_id", "order_date", "total_revenue").join(files, "batch_id")
-    late = F.col("order_date") < F.add_months("extract_date", -months)
+    dated = typed.select(
+        "batch_id", (F.size("reasons") == 0).alias("_valid"), "order_date", "total_revenue"
+    ).join(files, "batch_id")
+    valid = F.col("_valid")
+    late = valid & (F.col("order_date") < F.add_months("extract_date", -months))
     per_file = dated.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("valid_lines"),
+        F.count(F.when(valid, 1)).alias("valid_lines"),
         F.count(F.when(late, 1)).alias("late_lines"),
         F.sum(F.when(late, F.col("total_revenue"))).alias("late_revenue"),
-        F.min("order_date").alias("oldest_order_date"),
-        F.count(F.when(F.col("order_date") > F.col("extract_date"), 1)).alias("future_lines"),
+        F.min(F.when(valid, F.col("order_date"))).alias("oldest_order_date"),
+        F.count(F.when(valid & (F.col("order_date") > F.col("extract_date")), 1)).alias("future_lines"),
     )
     revenue_type = per_file.schema["late_revenue"].dataType
     return (

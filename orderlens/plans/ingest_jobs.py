@@ -130,8 +130,8 @@ def rejected_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivered file, valid lines ordered months before the file's extract date, and their revenue."""
-    valid = validate.valid_lines(validate.typed_lines(read_extract_lines(spark, tables_dir)))
-    return late_lines_by_file(valid, read_batches(spark, tables_dir))
+    typed = validate.typed_lines(read_extract_lines(spark, tables_dir))
+    return late_lines_by_file(typed, read_batches(spark, tables_dir))
 
 
 def incremental_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
