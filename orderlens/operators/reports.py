@@ -576,7 +576,8 @@ def customer_monthly_retention(view: DataFrame) -> DataFrame:
     """
     customer_months = view.select("customer_id", month_start("order_date").alias("_month")).distinct()
     history = Window.partitionBy("customer_id").orderBy("_month")
-    returning = F.lag("_month").over(history) == F.add_months("_month", -1)
+    # An unknown (NULL) customer counts as active but is never taken for a returning one.
+    returning = F.col("customer_id").isNotNull() & (F.lag("_month").over(history) == F.add_months("_month", -1))
     per_month = (
         customer_months.select("_month", returning.alias("_returning"))
         .groupBy("_month")
