@@ -84,6 +84,8 @@ def run_analysis_suite(orders: DataFrame, output_root: str, concurrent_jobs: int
 
     After the one scan, each report is a small job over the checkpointed totals; up to
     ``concurrent_jobs`` of them are submitted at once so the cluster is not idle between them.
+    Reports are written as planned, not merged into one file: top-k reports already come out
+    of one task, while a report over every customer stays spread over range-ordered part files.
     """
     spark = orders.sparkSession
     totals = suite_totals(orders)
@@ -91,7 +93,7 @@ def run_analysis_suite(orders: DataFrame, output_root: str, concurrent_jobs: int
     def write(item):
         name, report = item
         path = f"{output_root}/{name}"
-        report(totals).coalesce(1).write.mode("overwrite").parquet(path)
+        report(totals).write.mode("overwrite").parquet(path)
         return name, path
 
     with ThreadPoolExecutor(max_workers=concurrent_jobs) as pool:
