@@ -190,3 +190,14 @@ SELECT b.batch_id, b.file_name, b.extract_date, CAST(coalesce(a.valid_lines, 0)
   CAST(coalesce(a.late_lines, 0) AS BIGINT) AS late_lines, CAST(coalesce(a.late_revenue, 0) AS DECIMAL(26,2)) AS late_revenue,
   a.oldest_order_date, CAST(coalesce(a.future_lines, 0) AS BIGINT) AS future_lines
 FROM load_batches b LEFT JOIN a USING (batch_id) ORDER BY b.batch_id"""
+
+_COMPARED = [c for c in ORDER_VALUE_COLUMNS if c != "order_number"]
+
+# Valid lines repeating a stored order number with different values, and the differing columns.
+RESENT_ORDER_CHANGES_SQL = f"""WITH v AS ({VALID_LINES_SQL}), d AS (
+  SELECT v.batch_id, v.line_number, v.order_number,
+    list_filter([{", ".join(f"CASE WHEN v.{c} IS DISTINCT FROM s.{c} THEN '{c}' END" for c in _COMPARED)}], lambda x: x IS NOT NULL)
+      AS changed_fields
+  FROM v JOIN order_book s ON v.order_number = s.order_number
+)
+SELECT * FROM d WHERE len(changed_fields) > 0 ORDER BY batch_id, line_number"""

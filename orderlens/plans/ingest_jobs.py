@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import validate
 from orderlens.operators.batches import batch_completeness, late_lines_by_file, rejection_summary
-from orderlens.operators.dedupe import first_line_per_order, first_valid_line_per_order
+from orderlens.operators.dedupe import first_line_per_order, first_valid_line_per_order, resent_order_changes
 from orderlens.plans.load import load_order_extract, merge_new_orders, stage_lines, staged_valid, write_quarantine
 from orderlens.plans.resume import BatchLoader
 from orderlens.plans.storage import OrderTable, part_name, replace_table, write_date_layout
@@ -134,6 +134,17 @@ def late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_lines_by_file(typed, read_batches(spark, tables_dir))
 
 
+def resent_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid extract lines re-sending a stored order with different values, with the fields that differ.
+
+    Lines are typed and validated once into a staging folder, so the validity filter reads the
+    staged copy instead of re-running the typing.
+    """
+    run = new_run_folder(spark, "resent")
+    staged = stage_lines(read_extract_lines(spark, tables_dir), f"{run}/stage")
+    return resent_order_changes(staged_valid(staged), read_orders(spark, tables_dir))
+
+
 def incremental_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly summary of the stored table, then refreshed for the orders one merge adds."""
     run = new_run_folder(spark, "summary")

@@ -28,6 +28,7 @@ CASES = {
     "batch_check": (jobs.batch_check, sql.BATCH_CHECK_SQL, None, True),
     "rejected_reasons": (jobs.rejected_reasons, sql.REJECTED_REASONS_SQL, None, True),
     "late_lines": (jobs.late_lines, sql.LATE_LINES_SQL, None, True),
+    "resent_changes": (jobs.resent_changes, sql.RESENT_ORDER_CHANGES_SQL, None, True),
     "resumable_load": (jobs.resumable_load, sql.LOAD_LOG_SQL, None, True),
     "incremental_summary": (jobs.incremental_summary, sql.MERGED_MONTHLY_SUMMARY_SQL, None, True),
 }
