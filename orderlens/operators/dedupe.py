@@ -66,22 +66,28 @@ def first_valid_line_per_order(typed: DataFrame, batches: DataFrame) -> DataFram
     return winners.filter(~F.col("kept._invalid")).select("order_number", "kept.*").drop("_invalid")
 
 
-def resent_order_changes(valid: DataFrame, stored: DataFrame) -> DataFrame:
+def resent_order_changes(typed: DataFrame, stored: DataFrame) -> DataFrame:
     """Valid lines that repeat a stored order number with different values, and which values differ.
 
     First-wins loading keeps the stored row, so a corrected re-send is dropped without trace; this
     lists every such line (batch_id, line_number, order_number) with ``changed_fields``, the
-    stored columns whose value differs (NULL-safe), in column order. Lines identical to the
-    stored row are left out. The join is on the order number, which the stored table holds once,
-    so no key fans out and a repeated order number costs one row per repeating line.
+    stored columns whose value differs (NULL-safe), in column order. ``typed`` holds every typed
+    line with its ``reasons``; invalid lines and lines identical to the stored row are left out.
+    The join is on the order number, which the stored table holds once, so no key fans out.
+    Validity is folded into ``changed_fields`` rather than filtered on its own, so Catalyst cannot
+    push the validation expression below the typing projection and evaluate it twice.
     """
     compared = [c for c in ORDER_VALUE_COLUMNS if c != "order_number"]
     stored_values = stored.select("order_number", *[F.col(c).alias(f"_stored_{c}") for c in compared])
-    changes = F.array_compact(
+    lines = typed.select(
+        "batch_id", "line_number", "order_number", *compared, (F.size("reasons") == 0).alias("_valid")
+    )
+    differing = F.array_compact(
         F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_stored_{c}")), F.lit(c)) for c in compared])
     )
+    changes = F.when(F.col("_valid"), differing)
     return (
-        valid.join(stored_values, "order_number")
+        lines.join(stored_values, "order_number")
         .select("batch_id", "line_number", "order_number", changes.alias("changed_fields"))
         .filter(F.size("changed_fields") > 0)
         .orderBy("batch_id", "line_number")

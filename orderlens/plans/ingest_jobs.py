@@ -135,14 +135,9 @@ def late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resent_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid extract lines re-sending a stored order with different values, with the fields that differ.
-
-    Lines are typed and validated once into a staging folder, so the validity filter reads the
-    staged copy instead of re-running the typing.
-    """
-    run = new_run_folder(spark, "resent")
-    staged = stage_lines(read_extract_lines(spark, tables_dir), f"{run}/stage")
-    return resent_order_changes(staged_valid(staged), read_orders(spark, tables_dir))
+    """Valid extract lines re-sending a stored order with different values, with the fields that differ."""
+    typed = validate.typed_lines(read_extract_lines(spark, tables_dir))
+    return resent_order_changes(typed, read_orders(spark, tables_dir))
 
 
 def incremental_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
