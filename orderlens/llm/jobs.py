@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.decontamination import find_benchmark_passages
+from orderlens.llm.ngram_model import score_texts
 from orderlens.sources.tables import read_table
 
 
@@ -24,3 +25,15 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a bigram model of four fifths of the documents.
+
+    A document is held out of training if the CRC-32 of its id, as text, leaves 1 when divided by 5.
+    """
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    documents = documents.withColumn("held_out", held_out)
+    scored = score_texts(documents, documents.where(~F.col("held_out")))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
