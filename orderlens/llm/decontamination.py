@@ -22,9 +22,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.words import ALPHANUMERIC, mix, split_words, text_column
+from orderlens.llm.words import ALPHANUMERIC, CodeSet, mix, split_words, text_column
 
-_FILTER_BITS = 20
 _SPANS = "array<struct<start:int,end:int,item_id:string>>"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -37,23 +36,6 @@ def _shingles(codes: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
-class _Lookup:
-    """Finds which of many codes are in a small sorted set, most by one look into a bit table."""
-
-    def __init__(self, codes: np.ndarray):
-        self.codes = np.unique(codes)
-        self.seen = np.zeros(1 << _FILTER_BITS, bool)
-        self.seen[self.codes & np.uint64((1 << _FILTER_BITS) - 1)] = True
-
-    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions in ``codes`` that hold a member, and the members' ranks."""
-        at = np.flatnonzero(self.seen[codes & np.uint64((1 << _FILTER_BITS) - 1)])
-        rank = np.searchsorted(self.codes, codes[at])
-        rank[rank == len(self.codes)] = 0
-        true = self.codes[rank] == codes[at] if len(self.codes) else np.zeros(0, bool)
-        return at[true], rank[true]
-
-
 @dataclass
 class _Windows:
     """Windows of one length: their words' codes, their items and their shingles' length."""
@@ -89,7 +71,7 @@ def _item_windows(benchmark: DataFrame, window: int, shingle: int) -> tuple[list
     return groups, [row[0] for row in rows]
 
 
-def _count_shingles(documents: DataFrame, lookups: dict[int, _Lookup]) -> dict[int, np.ndarray]:
+def _count_shingles(documents: DataFrame, lookups: dict[int, CodeSet]) -> dict[int, np.ndarray]:
     """How often each shingle of the benchmark occurs over all documents."""
     shared = documents.sparkSession.sparkContext.broadcast(lookups)
 
@@ -117,18 +99,18 @@ class _Prefixes:
     """The necessary shingle of every window of one length, grouped by shingle."""
 
     windows: _Windows
-    lookup: _Lookup
+    lookup: CodeSet
     order: np.ndarray
     bounds: np.ndarray
     place: np.ndarray
 
     @staticmethod
-    def of(windows: _Windows, all_shingles: _Lookup, counts: np.ndarray) -> _Prefixes:
+    def of(windows: _Windows, all_shingles: CodeSet, counts: np.ndarray) -> _Prefixes:
         codes = windows.shingles()
         rank = np.searchsorted(all_shingles.codes, codes)
         place = np.argmin(counts[rank], axis=1)
         rarest = np.take_along_axis(codes, place[:, None], axis=1)[:, 0]
-        lookup, order = _Lookup(rarest), np.argsort(rarest, kind="stable")
+        lookup, order = CodeSet(rarest), np.argsort(rarest, kind="stable")
         bounds = np.append(np.searchsorted(rarest[order], lookup.codes), len(order))
         return _Prefixes(windows, lookup, order, bounds, place)
 
@@ -207,7 +189,7 @@ def find_benchmark_passages(
     docs = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     groups, item_ids = _item_windows(benchmark, window, shingle)
     lookups = {
-        size: _Lookup(np.concatenate([g.shingles().reshape(-1) for g in groups if g.shingle == size]))
+        size: CodeSet(np.concatenate([g.shingles().reshape(-1) for g in groups if g.shingle == size]))
         for size in {g.shingle for g in groups}
     }
     counts = _count_shingles(docs, lookups) if groups else {}

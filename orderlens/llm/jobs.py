@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.decontamination import find_benchmark_passages
 from orderlens.llm.ngram_model import score_texts
+from orderlens.llm.simhash import near_duplicates
+from orderlens.llm.toxicity import fit_severity, grade_severity
 from orderlens.sources.tables import read_table
 
 
@@ -37,3 +39,24 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = documents.withColumn("held_out", held_out)
     scored = score_texts(documents, documents.where(~F.col("held_out")))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def graded_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled texts with a severity: 0 clean, 1 toxic, 2 toxic in a text that is of low quality as well."""
+    labels = read_table(spark, folder, "labels").where("toxic is not null").select("doc_id", "toxic", "quality")
+    grade = F.when(F.col("toxic") == 0, 0).when(F.col("quality") == 0, 2).otherwise(1)
+    return read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id").select("text", grade.alias("grade"))
+
+
+def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected severity of toxic language in every document, learned from the labelled ones."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    graded = grade_severity(documents, fit_severity(graded_labels(spark, folder)))
+    return graded.select("doc_id", "severity", "grade", "toxic_probability", (F.col("toxic_probability") > 0.5).alias("toxic"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the smallest id among its near-duplicates."""
+    found = near_duplicates(read_table(spark, folder, "documents"), shingle=3, most_bits=3)
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return found.select("doc_id", digits.alias("fingerprint"), F.col("component").alias("component_id"))

@@ -18,6 +18,8 @@ import xxhash
 SLICE_BYTES = 4 << 20
 #: Longer words are hashed one by one.
 _LONG_WORD = 64
+#: A CodeSet looks codes up in a table of this many bits first.
+_FILTER_BITS = 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -53,6 +55,10 @@ class Words:
     ends: np.ndarray
     rows: np.ndarray
 
+    def stems(self, size: int) -> Words:
+        """The same words cut to their first ``size`` bytes."""
+        return Words(self.first, self.data, self.starts, np.minimum(self.ends, self.starts + size), self.rows)
+
     def codes(self) -> np.ndarray:
         """A 64-bit code for each word; equal words have equal codes."""
         length = (self.ends - self.starts).astype(np.int64)
@@ -75,6 +81,23 @@ class Words:
         return code
 
 
+class CodeSet:
+    """Finds which of many codes are in a small sorted set, most by one look into a bit table."""
+
+    def __init__(self, codes: np.ndarray):
+        self.codes = np.unique(codes)
+        self.seen = np.zeros(1 << _FILTER_BITS, bool)
+        self.seen[self.codes & np.uint64((1 << _FILTER_BITS) - 1)] = True
+
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions in ``codes`` that hold a member, and the members' ranks."""
+        at = np.flatnonzero(self.seen[codes & np.uint64((1 << _FILTER_BITS) - 1)])
+        rank = np.searchsorted(self.codes, codes[at])
+        rank[rank == len(self.codes)] = 0
+        true = self.codes[rank] == codes[at] if len(self.codes) else np.zeros(0, bool)
+        return at[true], rank[true]
+
+
 def text_column(batch: pa.RecordBatch, name: str) -> pa.Array:
     """The column as large strings, nulls as empty texts."""
     return batch.column(name).cast(pa.large_string()).fill_null("")
