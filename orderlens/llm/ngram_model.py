@@ -155,16 +155,23 @@ def _build(counts: DataFrame, blocks: int, base: float) -> DataFrame:
 class _Counts:
     """The counts of one block, as broadcast."""
 
-    def __init__(self, rows: Iterator, segments: int, base: float):
-        parts = {row["segment"]: row for row in rows}
-        none = {"bits": bytes(8), "words": b"", "counts": b""}
-        held = [parts.get(s, none) for s in range(segments)]
+    def __init__(self, built: DataFrame, segments: int, base: float):
+        """Reads the segments one partition at a time into arrays made for them, so that no second copy is held."""
         self.base, self.segments = base, segments
-        self.size = np.array([len(p["bits"]) * 8 for p in held], np.uint64)
+        bits, words = np.full(segments, 8), np.zeros(segments, np.int64)
+        for segment, n_bytes, v in built.select("segment", F.octet_length("bits"), "v").collect():
+            bits[segment], words[segment] = n_bytes, v
+        self.size = bits.astype(np.uint64) * np.uint64(8)
         self.at = np.cumsum(self.size) - self.size
-        self.bits = np.frombuffer(b"".join(p["bits"] for p in held), np.uint8)
-        self.words = np.frombuffer(b"".join(p["words"] for p in held), np.uint64)
-        self.counts = np.frombuffer(b"".join(p["counts"] for p in held), np.int64)
+        self.bits = np.zeros(bits.sum(), np.uint8)
+        self.words, self.counts = np.empty(words.sum(), np.uint64), np.empty(words.sum(), np.int64)
+        first_byte, first_word = np.cumsum(bits) - bits, np.cumsum(words) - words
+        for row in built.select("segment", "bits", "words", "counts").toLocalIterator():
+            at = first_word[row["segment"]]
+            own = slice(at, at + words[row["segment"]])
+            self.words[own], self.counts[own] = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["counts"], np.int64)
+            at = first_byte[row["segment"]]
+            self.bits[at : at + bits[row["segment"]]] = np.frombuffer(row["bits"], np.uint8)
 
     def exact(self, words: np.ndarray) -> np.ndarray:
         if not len(self.words):
@@ -222,7 +229,7 @@ def score_texts(
     kinds = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in kept], "n_tokens long, n_known long, base_score double, score double"])
 
     def scored(block: int) -> DataFrame:
-        shared = spark.sparkContext.broadcast(_Counts(built.where(F.col("block") == block).collect(), segments, base))
+        shared = spark.sparkContext.broadcast(_Counts(built.where(F.col("block") == block), segments, base))
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts: _Counts = shared.value
