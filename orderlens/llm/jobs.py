@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.decontamination import find_benchmark_passages
+from orderlens.llm.exact_dedup import exact_duplicates
+from orderlens.llm.mixing import mix_sources
 from orderlens.llm.ngram_model import score_texts
+from orderlens.llm.sharding import place_in_shards
 from orderlens.llm.simhash import near_duplicates
 from orderlens.llm.toxicity import fit_severity, grade_severity
 from orderlens.sources.tables import read_table
@@ -60,3 +63,34 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     found = near_duplicates(read_table(spark, folder, "documents"), shingle=3, most_bits=3)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return found.select("doc_id", digits.alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays of each group of equal texts: the one with the largest id."""
+    found = exact_duplicates(read_table(spark, folder, "documents"))
+    return found.select("doc_id", F.col("keep").alias("keep_id"), "group_size", "kept", "text_sha256")
+
+
+#: Half of all tokens come from the open crawl, half from curated sources; English has the weight of three other languages.
+CRAWLED_SOURCES = ("src0",)
+MIX_LEVELS = ("domain", "lang", "source")
+MIX_WEIGHTS = {"domain": {"crawl": 0.5, "curated": 0.5}, "lang": {"en": 3.0}}
+
+
+def with_domain(documents: DataFrame) -> DataFrame:
+    """Adds the domain of each document's source."""
+    return documents.withColumn("domain", F.when(F.col("source").isin(*CRAWLED_SOURCES), "crawl").otherwise("curated"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents, and the epochs of each, that bring the corpus to its target weights at its present size."""
+    mixed = mix_sources(with_domain(read_table(spark, folder, "documents")), MIX_LEVELS, MIX_WEIGHTS, epochs=2, seed=17)
+    return mixed.select("doc_id", "domain", "lang", "source", "epoch")
+
+
+SHARDS = tuple(f"shard-{i:03d}" for i in range(256))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document."""
+    return place_in_shards(read_table(spark, folder, "documents"), SHARDS).select("doc_id", "slot", "shard")
