@@ -13,6 +13,7 @@ from orderlens.llm.decontamination import find_benchmark_passages
 from orderlens.llm.exact_dedup import exact_duplicates
 from orderlens.llm.mixing import mix_sources
 from orderlens.llm.ngram_model import score_texts
+from orderlens.llm.pseudonyms import pseudonymise
 from orderlens.llm.sharding import place_in_shards
 from orderlens.llm.simhash import near_duplicates
 from orderlens.llm.toxicity import fit_severity, grade_severity
@@ -44,17 +45,17 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
-def graded_labels(spark: SparkSession, folder: str) -> DataFrame:
+def graded_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Labelled texts with a severity: 0 clean, 1 toxic, 2 toxic in a text that is of low quality as well."""
-    labels = read_table(spark, folder, "labels").where("toxic is not null").select("doc_id", "toxic", "quality")
     grade = F.when(F.col("toxic") == 0, 0).when(F.col("quality") == 0, 2).otherwise(1)
-    return read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id").select("text", grade.alias("grade"))
+    labels = labels.where("toxic is not null").select("doc_id", grade.alias("grade"))
+    return documents.select("doc_id", "text").join(labels, "doc_id").select("text", "grade")
 
 
 def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Expected severity of toxic language in every document, learned from the labelled ones."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    graded = grade_severity(documents, fit_severity(graded_labels(spark, folder)))
+    graded = grade_severity(documents, fit_severity(graded_texts(documents, read_table(spark, folder, "labels"))))
     return graded.select("doc_id", "severity", "grade", "toxic_probability", (F.col("toxic_probability") > 0.5).alias("toxic"))
 
 
@@ -94,3 +95,13 @@ SHARDS = tuple(f"shard-{i:03d}" for i in range(256))
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document."""
     return place_in_shards(read_table(spark, folder, "documents"), SHARDS).select("doc_id", "slot", "shard")
+
+
+#: Session setting with the secret key of the pseudonyms.
+PSEUDONYM_KEY = "spark.orderlens.pseudonymKey"
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced. Without a key in the session's settings, a trial key is used."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return pseudonymise(documents, spark.conf.get(PSEUDONYM_KEY, "trial"))
