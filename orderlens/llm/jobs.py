@@ -17,6 +17,7 @@ from orderlens.llm.pseudonyms import pseudonymise
 from orderlens.llm.sharding import place_in_shards
 from orderlens.llm.simhash import near_duplicates
 from orderlens.llm.toxicity import fit_severity, grade_severity
+from orderlens.operators.joins import broadcast_if_small
 from orderlens.sources.tables import read_table
 
 
@@ -49,7 +50,7 @@ def graded_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Labelled texts with a severity: 0 clean, 1 toxic, 2 toxic in a text that is of low quality as well."""
     grade = F.when(F.col("toxic") == 0, 0).when(F.col("quality") == 0, 2).otherwise(1)
     labels = labels.where("toxic is not null").select("doc_id", grade.alias("grade"))
-    return documents.select("doc_id", "text").join(labels, "doc_id").select("text", "grade")
+    return documents.select("doc_id", "text").join(broadcast_if_small(labels), "doc_id").select("text", "grade")
 
 
 def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
