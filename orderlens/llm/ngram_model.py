@@ -31,7 +31,7 @@ _END, _BEGIN = np.uint64(0x656E64), np.uint64(0x626567696E)
 _ODD, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1342543DE82EF95)
 _LOW, _HALF = np.uint64(0xFFFFFFFF), np.uint64(32)
 #: Tokens that a task counts before it sends the counts on.
-_COUNTED_AT_ONCE = 4 << 20
+_COUNTED_AT_ONCE = 2 << 20
 _PROBES, _BITS_PER_ENTRY = 5, 10
 
 
@@ -155,8 +155,11 @@ def _build(counts: DataFrame, blocks: int, base: float) -> DataFrame:
 class _Counts:
     """The counts of one block, as broadcast."""
 
-    def __init__(self, built: DataFrame, segments: int, base: float):
-        """Reads the segments one partition at a time into arrays made for them, so that no second copy is held."""
+    def __init__(self, built: DataFrame, segments: int, base: float, most: int):
+        """Reads the segments one partition at a time into arrays made for them, so that no second copy is held.
+
+        No word has a count above ``most``.
+        """
         self.base, self.segments = base, segments
         bits, words = np.full(segments, 8), np.zeros(segments, np.int64)
         for segment, n_bytes, v in built.select("segment", F.octet_length("bits"), "v").collect():
@@ -164,7 +167,7 @@ class _Counts:
         self.size = bits.astype(np.uint64) * np.uint64(8)
         self.at = np.cumsum(self.size) - self.size
         self.bits = np.zeros(bits.sum(), np.uint8)
-        self.words, self.counts = np.empty(words.sum(), np.uint64), np.empty(words.sum(), np.int64)
+        self.words, self.counts = np.empty(words.sum(), np.uint64), np.empty(words.sum(), np.min_scalar_type(most))
         first_byte, first_word = np.cumsum(bits) - bits, np.cumsum(words) - words
         for row in built.select("segment", "bits", "words", "counts").toLocalIterator():
             at = first_word[row["segment"]]
@@ -177,7 +180,7 @@ class _Counts:
         if not len(self.words):
             return np.zeros(len(words), np.int64)
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, self.counts[at], 0)
+        return np.where(self.words[at] == words, self.counts[at].astype(np.int64), 0)
 
     def quantised(self, codes: np.ndarray) -> np.ndarray:
         """The middle of the range of counts that share a key's highest unbroken level; 0 if it has none."""
@@ -229,7 +232,7 @@ def score_texts(
     kinds = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in kept], "n_tokens long, n_known long, base_score double, score double"])
 
     def scored(block: int) -> DataFrame:
-        shared = spark.sparkContext.broadcast(_Counts(built.where(F.col("block") == block), segments, base))
+        shared = spark.sparkContext.broadcast(_Counts(built.where(F.col("block") == block), segments, base, n_all))
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts: _Counts = shared.value

@@ -15,7 +15,7 @@ import pyarrow as pa
 import xxhash
 
 #: Bytes of text handled at once; one longer text is handled alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: Longer words are hashed one by one.
 _LONG_WORD = 64
 #: A CodeSet looks codes up in a table of this many bits first.
