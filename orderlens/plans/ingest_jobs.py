@@ -105,7 +105,7 @@ def merged_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
         table,
         read_extract_lines(spark, tables_dir),
         read_batches(spark, tables_dir),
-        part=part_name(1),
+        part=part_name(run, 1),
         quarantine_path=f"{run}/quarantine",
         stage_path=f"{run}/stage",
     )
@@ -146,7 +146,7 @@ def incremental_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = stored_table(spark, tables_dir, run)
     summary_path = f"{run}/monthly_summary"
     create_summary(table.read(), summary_path)
-    part = part_name(1)
+    part = part_name(run, 1)
     merge_new_orders(
         table,
         read_extract_lines(spark, tables_dir),

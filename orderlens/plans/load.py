@@ -33,8 +33,10 @@ LINE_STATUS = "line_status"
 def stage_lines(lines: DataFrame, stage_path: str) -> DataFrame:
     """Type and validate every line once; write and return them, partitioned by validity."""
     status = F.when(is_valid(), F.lit("valid")).otherwise(F.lit("rejected"))
-    typed_lines(lines).withColumn(LINE_STATUS, status).write.mode("overwrite").partitionBy(LINE_STATUS).parquet(stage_path)
-    return lines.sparkSession.read.parquet(stage_path)
+    typed = typed_lines(lines).withColumn(LINE_STATUS, status)
+    typed.write.mode("overwrite").partitionBy(LINE_STATUS).parquet(stage_path)
+    # A delivery without lines leaves no file to take the schema from.
+    return lines.sparkSession.read.schema(typed.schema).parquet(stage_path)
 
 
 def staged_valid(staged: DataFrame) -> DataFrame:
@@ -43,8 +45,9 @@ def staged_valid(staged: DataFrame) -> DataFrame:
 
 def write_quarantine(staged: DataFrame, quarantine_path: str) -> DataFrame:
     """Write the invalid staged lines with their reasons; return them read back."""
-    rejected_lines(staged.filter(F.col(LINE_STATUS) == "rejected")).write.mode("overwrite").parquet(quarantine_path)
-    return staged.sparkSession.read.parquet(quarantine_path)
+    rejected = rejected_lines(staged.filter(F.col(LINE_STATUS) == "rejected"))
+    rejected.write.mode("overwrite").parquet(quarantine_path)
+    return staged.sparkSession.read.schema(rejected.schema).parquet(quarantine_path)
 
 
 def stamp(rows: DataFrame, at: dt.datetime) -> DataFrame:

@@ -62,7 +62,7 @@ class BatchLoader:
         return [row.batch_id for row in pending.select("batch_id").collect()]
 
     def apply_batch(self, lines: DataFrame, batches: DataFrame, batch_id: int, load_time: dt.datetime) -> None:
-        part = part_name(batch_id)
+        part = part_name(self.work_path, batch_id)
         folder = f"{self.work_path}/batch={batch_id}"
         staged = stage_lines(lines.filter(F.col("batch_id") == batch_id), f"{folder}/stage")
         write_quarantine(staged, f"{self.work_path}/quarantine/batch_id={batch_id}")

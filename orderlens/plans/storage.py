@@ -8,6 +8,7 @@ job that repeats a part after a failure leaves exactly one copy of it. Appended
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -25,9 +26,12 @@ APPENDED_SCHEMA = StructType(
 )
 
 
-def part_name(number: int) -> str:
-    """Part names sort in the order parts were written."""
-    return f"{number:012d}"
+def part_name(loader: str, number: int) -> str:
+    """The name of a loader's part: no two loaders share one, and a loader's own sort by number.
+
+    ``loader`` must tell apart all that write to a table; the work folder of a load or a stream does.
+    """
+    return f"{hashlib.sha256(loader.encode()).hexdigest()[:16]}-{number:012d}"
 
 
 @dataclass
@@ -72,8 +76,9 @@ class OrderTable:
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite the stored order table at ``path`` with ``rows`` and return it read back."""
-    rows.select(*ORDER_COLUMNS).write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.parquet(path).select(*ORDER_COLUMNS)
+    orders = rows.select(*ORDER_COLUMNS)
+    orders.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(orders.schema).parquet(path)
 
 
 # Columns given Parquet bloom filters, so equality reads skip row groups without the value.
@@ -83,8 +88,8 @@ BLOOM_FILTER_COLUMNS = ("customer_name_index", "product_description_index", "del
 def write_date_layout(orders: DataFrame, path: str, files_per_year: int | None = None) -> DataFrame:
     """Rewrite the order table grouped by order year, sorted by order date within each file.
 
-    Rows are range-partitioned on ``order_date`` (the sample-based range split spreads a busy
-    day over several tasks), sorted within each task, and written under one ``order_year=``
+    Rows are range-partitioned on ``order_date`` and then the order number, which spreads a busy
+    day over several tasks, sorted within each task, and written under one ``order_year=``
     folder per year. Reads filtered on the year skip whole folders; reads filtered on the date
     skip row groups by their min/max statistics; reads filtered on a customer, product, region
     or warehouse skip row groups by their bloom filters. Returns the table read back, 14 columns.
@@ -94,7 +99,7 @@ def write_date_layout(orders: DataFrame, path: str, files_per_year: int | None =
     writer = (
         orders.select(*ORDER_COLUMNS)
         .withColumn("order_year", F.year("order_date"))
-        .repartitionByRange(tasks, "order_date")
+        .repartitionByRange(tasks, "order_date", "order_number")
         .sortWithinPartitions("order_date")
         .write.mode("overwrite")
         .partitionBy("order_year")

@@ -46,7 +46,7 @@ class ExtractStream:
         return f"{self.work_path}/stream_checkpoint"
 
     def process(self, lines: DataFrame, epoch_id: int) -> None:
-        part = part_name(epoch_id)
+        part = part_name(self.work_path, epoch_id)
         staged = stage_lines(lines, f"{self.work_path}/stage/epoch={epoch_id}")
         write_quarantine(staged, f"{self.work_path}/quarantine/epoch={epoch_id}")
         # Kept once: the key check below reads the kept orders more than once.

@@ -14,9 +14,10 @@ from orderlens.operators.dedupe import first_valid_line_per_order
 from orderlens.operators.validate import typed_lines
 from orderlens.plans.load import load_order_extract, merge_new_orders
 from orderlens.plans.resume import BatchLoader
-from orderlens.plans.storage import OrderTable, part_name
+from orderlens.plans.storage import OrderTable, part_name, write_date_layout
 from orderlens.plans.summary import apply_new_orders, create_summary, read_summary
 from orderlens.schema import BATCH_SCHEMA, EXTRACT_LINE_SCHEMA, ORDER_SCHEMA
+from orderlens.streaming.extract_stream import ExtractStream
 
 
 def line(batch, number, order, revenue="9.00", quantity="3", corrupt=None):
@@ -75,7 +76,7 @@ def test_merge_keeps_stored_orders(spark, scratch):
     base = f"{scratch}/base"
     stored.write.parquet(base)
     table = OrderTable(spark, f"{scratch}/parts", [base])
-    merged = merge_new_orders(table, extract(spark, LINES), batches(spark), part_name(1), f"{scratch}/q", f"{scratch}/s")
+    merged = merge_new_orders(table, extract(spark, LINES), batches(spark), part_name("merge", 1), f"{scratch}/q", f"{scratch}/s")
     got = {r.order_number: r.customer_name_index for r in merged.collect()}
     assert got == {"X1": 9, "X2": 1, "X3": 1, "x3": 1}
 
@@ -103,3 +104,28 @@ def test_summary_refresh_is_applied_once(spark, scratch):
     apply_new_orders(new.unionByName(orders.withColumn("order_number", F.lit("O3"))), path, refresh=1)
     got = [tuple(r) for r in read_summary(spark, path).collect()]
     assert [(m, n, str(rev), str(p)) for m, n, rev, p in got] == [("2020-01", 2, "18.00", "13.98"), ("2020-02", 1, "9.00", "6.99")]
+
+
+def test_delivery_without_lines(spark, scratch):
+    lines, files = extract(spark, [x for x in LINES if x[0] != 1]), batches(spark)
+    log = BatchLoader(OrderTable(spark, f"{scratch}/parts"), f"{scratch}/work").run(lines, files)
+    got = {r.batch_id: (r.lines_read, r.lines_valid, r.lines_rejected, r.lines_inserted, r.lines_duplicate) for r in log.collect()}
+    assert got == {2: (2, 2, 0, 2, 0), 1: (0, 0, 0, 0, 0), 3: (3, 2, 1, 2, 0)}
+    empty = load_order_extract(lines.limit(0), files, f"{scratch}/orders", f"{scratch}/q", f"{scratch}/stage")
+    assert (empty.table.count(), empty.quarantine.count()) == (0, 0)
+
+
+def test_loaders_share_a_table(spark, scratch):
+    lines, files = extract(spark, LINES), batches(spark)
+    table = OrderTable(spark, f"{scratch}/parts")
+    BatchLoader(table, f"{scratch}/work").run(lines, files.where("batch_id = 1"))
+    ExtractStream(table, files, f"{scratch}/stream").process(extract(spark, [line(2, 2, "S1")]), 1)
+    merged = merge_new_orders(table, extract(spark, [line(3, 2, "M1")]), files, part_name("merge", 1), f"{scratch}/q", f"{scratch}/s")
+    assert sorted(r.order_number for r in merged.collect()) == ["M1", "S1", "X1", "X3"]
+
+
+def test_layout_splits_a_busy_day(spark, scratch):
+    orders = load_order_extract(extract(spark, [line(1, i, f"D{i}") for i in range(400)]), batches(spark), f"{scratch}/o", f"{scratch}/q", f"{scratch}/s").table
+    stored = write_date_layout(orders, f"{scratch}/layout", files_per_year=4)
+    assert stored.count() == 400
+    assert len(os.listdir(f"{scratch}/layout/order_year=2021")) > 2 * 2
