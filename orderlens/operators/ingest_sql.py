@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from orderlens.functions.parsing import CENTURY_PIVOT, MONTH_ABBREVIATIONS
 from orderlens.operators.batches import LATE_AFTER_MONTHS
-from orderlens.schema import AMOUNT_COLUMNS, DATE_COLUMNS, INTEGER_COLUMNS, ORDER_VALUE_COLUMNS, TEXT_LIMITS
+from orderlens.schema import AMOUNT_COLUMNS, DATE_COLUMNS, EXTRACT_FIELD_NAMES, INTEGER_COLUMNS, ORDER_VALUE_COLUMNS, TEXT_LIMITS
 
 
 def _clean(field: str) -> str:
@@ -57,8 +57,10 @@ TYPED_AMOUNTS_SQL = f"""SELECT batch_id, line_number, {_amount('unit_price', 14,
   {_amount('total_unit_cost', 14, 3)} AS unit_cost, {_amount('total_revenue', 16, 2)} AS total_revenue
 FROM order_extract"""
 
-# Every line with typed values and a validity flag.
-_TYPED_CTE = f"""WITH t AS (
+
+def _typed_cte(lines: str) -> str:
+    """Every line with typed values and a validity flag."""
+    return f"""WITH t AS (
   SELECT batch_id, line_number, order_number AS delivered_order_number, corrupt_line,
     {_present('order_number')} AS order_number, {_date('order_date')} AS order_date, {_date('ship_date')} AS ship_date,
     {_integer('customer_name_index')} AS customer_name_index, {_present('channel')} AS channel,
@@ -67,7 +69,7 @@ _TYPED_CTE = f"""WITH t AS (
     {_integer('product_description_index')} AS product_description_index,
     {_integer('order_quantity')} AS order_quantity, {_amount('unit_price', 14, 2)} AS unit_price,
     {_amount('total_unit_cost', 14, 3)} AS unit_cost, {_amount('total_revenue', 16, 2)} AS total_revenue
-  FROM order_extract
+  FROM {lines}
 ), checked AS (
   SELECT *, (corrupt_line IS NULL AND order_number IS NOT NULL AND length(order_number) <= 30
     AND order_date IS NOT NULL AND ship_date IS NOT NULL AND customer_name_index IS NOT NULL
@@ -79,6 +81,9 @@ _TYPED_CTE = f"""WITH t AS (
 )
 """
 
+
+_TYPED_CTE = _typed_cte("order_extract")
+
 _VALUES = """order_number, order_date, ship_date, customer_name_index, channel, currency_code, warehouse_code,
   delivery_region_index, product_description_index, order_quantity, unit_price, unit_cost, total_revenue"""
 
@@ -201,3 +206,68 @@ RESENT_ORDER_CHANGES_SQL = f"""WITH v AS ({VALID_LINES_SQL}), d AS (
   FROM v JOIN order_book s ON v.order_number = s.order_number
 )
 SELECT * FROM d WHERE len(changed_fields) > 0 ORDER BY batch_id, line_number"""
+
+# All delivered files and their lines, those that wait to be loaded included.
+_ALL_LINES = "(SELECT * FROM order_extract UNION ALL SELECT * FROM pending_extract)"
+_ALL_BATCHES = "(SELECT * FROM load_batches UNION ALL SELECT * FROM pending_batches)"
+
+# Unpaired lines of each re-delivery and the delivery before it.
+REDELIVERY_DIFFERENCES_SQL = f"""WITH pairs AS (
+  SELECT file_name, lag(batch_id) OVER (PARTITION BY file_name ORDER BY received_at, batch_id) AS old_batch_id, batch_id AS new_batch_id
+  FROM {_ALL_BATCHES}
+), sides AS (
+  SELECT *, 'old' AS found_in, old_batch_id AS batch_id FROM pairs WHERE old_batch_id IS NOT NULL
+  UNION ALL SELECT *, 'new', new_batch_id FROM pairs WHERE old_batch_id IS NOT NULL
+), told AS (
+  SELECT s.file_name, s.old_batch_id, s.new_batch_id, s.found_in, l.line_number, {_present('order_number')} AS order_number,
+    [{", ".join(_present(name) for name in EXTRACT_FIELD_NAMES)}, corrupt_line] AS content
+  FROM {_ALL_LINES} l JOIN sides s USING (batch_id)
+), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY new_batch_id, found_in, content ORDER BY line_number) AS use FROM told
+), unpaired AS (
+  SELECT * FROM numbered n WHERE NOT EXISTS (SELECT 1 FROM numbered o WHERE o.new_batch_id = n.new_batch_id
+    AND o.found_in <> n.found_in AND o.content IS NOT DISTINCT FROM n.content AND o.use = n.use)
+)
+SELECT file_name, old_batch_id, new_batch_id, found_in, line_number, order_number,
+  CASE WHEN EXISTS (SELECT 1 FROM unpaired o WHERE o.new_batch_id = u.new_batch_id AND o.found_in <> u.found_in
+    AND o.order_number = u.order_number) THEN 'changed' ELSE 'only_here' END AS difference
+FROM unpaired u"""
+
+# The stored orders, then the first valid line of every other order in the latest delivery of each file.
+CORRECTED_ORDERS_SQL = f"""{_typed_cte(_ALL_LINES)}, counting AS (
+  SELECT * FROM {_ALL_BATCHES} QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY received_at DESC, batch_id DESC) = 1
+)
+SELECT {_VALUES}, CAST(NULL AS BIGINT) AS batch_id FROM order_book
+UNION ALL
+SELECT {_VALUES}, batch_id FROM (
+  SELECT c.*, row_number() OVER (PARTITION BY order_number ORDER BY received_at, batch_id, line_number) AS pick
+  FROM checked c JOIN counting USING (batch_id) WHERE valid AND order_number NOT IN (SELECT order_number FROM order_book)
+) WHERE pick = 1"""
+
+# Log of all files loaded in arrival order on top of order_book.
+SHARED_LOAD_SQL = f"""{_typed_cte(_ALL_LINES)}, firsts AS (
+  SELECT batch_id FROM checked JOIN {_ALL_BATCHES} b USING (batch_id)
+  WHERE valid AND order_number NOT IN (SELECT order_number FROM order_book)
+  QUALIFY row_number() OVER (PARTITION BY order_number ORDER BY b.received_at, batch_id, line_number) = 1
+), files AS (
+  SELECT batch_id, received_at, (SELECT count(*) FROM checked c WHERE c.batch_id = b.batch_id) AS lines_read,
+    (SELECT count(*) FROM firsts f WHERE f.batch_id = b.batch_id) AS orders_added
+  FROM {_ALL_BATCHES} b
+)
+SELECT batch_id, lines_read, orders_added, CAST((SELECT count(*) FROM order_book)
+  + sum(orders_added) OVER (ORDER BY received_at, batch_id) AS BIGINT) AS table_orders
+FROM files"""
+
+# The stored row and the valid lines of each order in turn, without those that repeat the values before them.
+ORDER_HISTORY_SQL = f"""{_TYPED_CTE}, versions AS (
+  SELECT {_VALUES}, NULL AS batch_id, NULL AS line_number, NULL AS received_at, 0 AS delivered FROM order_book
+  UNION ALL
+  SELECT {_VALUES}, batch_id, line_number, received_at, 1 FROM checked LEFT JOIN load_batches USING (batch_id) WHERE valid
+), compared AS (
+  SELECT *, row({_VALUES}) IS NOT DISTINCT FROM lag(row({_VALUES})) OVER turns AS repeats FROM versions
+  WINDOW turns AS (PARTITION BY order_number ORDER BY delivered, received_at NULLS LAST, batch_id, line_number)
+)
+SELECT order_number, CAST(row_number() OVER turns AS INTEGER) AS version_number, {", ".join(_COMPARED)}, batch_id, line_number,
+  received_at, lead(received_at) OVER turns AS replaced_at
+FROM compared WHERE NOT repeats
+WINDOW turns AS (PARTITION BY order_number ORDER BY delivered, received_at NULLS LAST, batch_id, line_number)"""

@@ -319,3 +319,38 @@ SELECT strftime(a.m, '%Y-%m') AS sales_month, CAST(a.active AS BIGINT) AS active
   CAST(a.returning AS BIGINT) AS returning_customers, CAST(coalesce(b.active, 0) AS BIGINT) AS previous_month_customers,
   """ + _ratio("100 * a.returning", "coalesce(b.active, 0)", 0) + """ AS retention_pct
 FROM per a LEFT JOIN per b ON b.m = CAST(a.m - INTERVAL 1 MONTH AS DATE) ORDER BY sales_month"""
+
+# Totals for every subset of the four dimensions.
+SALES_CUBE_SQL = f"""{VIEW_CTE}SELECT order_year, channel, region_id, warehouse_code, {ORD} AS total_orders, {REV} AS total_revenue,
+  {PRO} AS total_profit, {MAR} AS profit_margin_pct
+FROM v GROUP BY CUBE (order_year, channel, region_id, warehouse_code)"""
+
+# Each order at the latest rate stated for its day or before.
+MONTHLY_DOLLAR_REVENUE_SQL = f"""{VIEW_CTE}, daily AS (
+  SELECT currency_code, rate_date, arg_max(usd_rate, rate_id) AS usd_rate FROM exchange_rates WHERE usd_rate IS NOT NULL GROUP BY ALL
+), converted AS (
+  SELECT v.*, CASE WHEN v.currency_code = 'USD' THEN 1 ELSE d.usd_rate END::DECIMAL(10,6) AS rate
+  FROM v ASOF LEFT JOIN daily d ON v.currency_code = d.currency_code AND v.order_date >= d.rate_date
+)
+SELECT sales_month, count(*) AS total_orders, count(*) FILTER (WHERE rate IS NULL) AS unconverted_orders,
+  CAST(coalesce(sum(round(total_revenue * rate, 2)), 0) AS DECIMAL(38,2)) AS revenue_usd,
+  CAST(coalesce(sum(round(profit * rate, 2)), 0) AS DECIMAL(38,2)) AS profit_usd
+FROM converted GROUP BY sales_month ORDER BY sales_month"""
+
+# Orders outside three quartile distances of their product and currency.
+UNUSUAL_UNIT_REVENUE_SQL = f"""{VIEW_CTE}, r AS (
+  SELECT order_number, product_id, currency_code, CAST({_ratio("total_revenue", "order_quantity", 2, 4)} AS DECIMAL(18,4)) AS unit_revenue
+  FROM v WHERE order_quantity > 0
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id, currency_code ORDER BY unit_revenue) AS place,
+    count(*) OVER (PARTITION BY product_id, currency_code) AS orders FROM r
+), quartiles AS (
+  SELECT product_id, currency_code, min(unit_revenue) FILTER (WHERE 4 * place >= orders) AS q1,
+    min(unit_revenue) FILTER (WHERE 4 * place >= 3 * orders) AS q3
+  FROM ranked GROUP BY ALL
+), limits AS (
+  SELECT product_id, currency_code, CAST(q1 - 3 * (q3 - q1) AS DECIMAL(22,4)) AS lower_limit, CAST(q3 + 3 * (q3 - q1) AS DECIMAL(22,4)) AS upper_limit
+  FROM quartiles
+)
+SELECT order_number, product_id, currency_code, unit_revenue, lower_limit, upper_limit
+FROM r JOIN limits USING (product_id, currency_code) WHERE unit_revenue < lower_limit OR unit_revenue > upper_limit"""

@@ -294,6 +294,23 @@ def channel_revenue_share(view: DataFrame) -> DataFrame:
     return top(report, [_desc("revenue_contribution_pct"), _asc("channel")], None)
 
 
+def sales_cube(view: DataFrame) -> DataFrame:
+    """Orders, revenue, profit and margin for every combination of year, channel, region and warehouse.
+
+    A dimension that a row sums over is NULL; the row with four NULLs is the grand total. Orders are first
+    summed per full combination, so the sixteen subtotals expand those few rows and not the orders.
+    """
+    dimensions = ["order_year", "channel", "region_id", "warehouse_code"]
+    finest = summarize(view, dimensions, [("total_orders", "orders"), ("total_revenue", "revenue"), ("total_profit", "profit")])
+    totals = finest.cube(*dimensions).agg(
+        F.sum("total_orders").alias("total_orders"),
+        F.sum("total_revenue").cast(DecimalType(26, 2)).alias("total_revenue"),
+        F.sum("total_profit").cast(DecimalType(36, 2)).alias("total_profit"),
+    )
+    margin = exact_ratio(F.lit(100) * F.col("total_profit"), F.col("total_revenue"))
+    return totals.withColumn("profit_margin_pct", margin)
+
+
 def approx_channel_revenue_quantiles(view: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of order revenue per channel, exact row counts.
 

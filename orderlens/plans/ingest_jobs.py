@@ -12,16 +12,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import validate
+from orderlens.operators import deliveries, validate
 from orderlens.operators.batches import batch_completeness, late_lines_by_file, rejection_summary
 from orderlens.operators.dedupe import first_line_per_order, first_valid_line_per_order, resent_order_changes
-from orderlens.plans.load import load_order_extract, merge_new_orders, stage_lines, staged_valid, write_quarantine
-from orderlens.plans.resume import BatchLoader
+from orderlens.plans.load import load_latest_deliveries, load_order_extract, merge_new_orders, stage_lines, staged_valid, write_quarantine
+from orderlens.plans.resume import BatchLoader, Feed, load_in_turns
 from orderlens.plans.storage import OrderTable, part_name, replace_table, write_date_layout
 from orderlens.plans.load import stamp
 from orderlens.plans.summary import apply_new_orders, create_summary
 from orderlens.plans.workspace import new_run_folder
-from orderlens.schema import ORDER_COLUMNS, ORDER_TABLE, ORDER_VALUE_COLUMNS
+from orderlens.schema import ORDER_COLUMNS, ORDER_TABLE, ORDER_VALUE_COLUMNS, PENDING_BATCH_TABLE, PENDING_EXTRACT_TABLE
 from orderlens.sources.tables import read_batches, read_extract_lines, read_orders, table_path
 
 
@@ -157,3 +157,46 @@ def incremental_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     added = table.appended().filter(F.col("part") == part).select(*ORDER_COLUMNS)
     return apply_new_orders(added, summary_path, refresh=1)
+
+
+def _all_deliveries(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Lines and list of all delivered files, those that wait to be loaded included."""
+    lines = read_extract_lines(spark, tables_dir).unionByName(read_extract_lines(spark, tables_dir, PENDING_EXTRACT_TABLE))
+    return lines, read_batches(spark, tables_dir).unionByName(read_batches(spark, tables_dir, PENDING_BATCH_TABLE))
+
+
+def redelivery_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines in which each re-delivery differs from the delivery of the same file before it."""
+    return deliveries.redelivery_differences(*_all_deliveries(spark, tables_dir))
+
+
+def corrected_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order table with superseded deliveries replaced by the latest ones of the same files."""
+    run = new_run_folder(spark, "corrections")
+    lines, batches = _all_deliveries(spark, tables_dir)
+    return load_latest_deliveries(
+        stored_table(spark, tables_dir, run), lines, batches, part_name(run, 1), f"{run}/quarantine", f"{run}/stage"
+    )
+
+
+def shared_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two loaders, one for delivered and one for waiting files, take turns on one order table; returns their log."""
+    run = new_run_folder(spark, "shared")
+    table = stored_table(spark, tables_dir, run)
+    waiting = read_extract_lines(spark, tables_dir, PENDING_EXTRACT_TABLE), read_batches(spark, tables_dir, PENDING_BATCH_TABLE)
+    return load_in_turns(
+        [
+            Feed(BatchLoader(table, f"{run}/delivered"), read_extract_lines(spark, tables_dir), read_batches(spark, tables_dir)),
+            Feed(BatchLoader(table, f"{run}/waiting"), *waiting),
+        ]
+    )
+
+
+def order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each order with the time it held, written as a table and read back."""
+    run = new_run_folder(spark, "history")
+    staged = stage_lines(read_extract_lines(spark, tables_dir), f"{run}/stage")
+    write_quarantine(staged, f"{run}/quarantine")
+    versions = deliveries.order_versions(staged_valid(staged), read_batches(spark, tables_dir), read_orders(spark, tables_dir))
+    versions.write.parquet(f"{run}/order_versions")
+    return spark.read.schema(versions.schema).parquet(f"{run}/order_versions")

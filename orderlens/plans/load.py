@@ -20,11 +20,12 @@ from pyspark.sql.types import TimestampNTZType
 
 from orderlens.operators.checks import order_date_range, row_count
 from orderlens.operators.dedupe import first_line_per_order
+from orderlens.operators.deliveries import latest_deliveries
 from orderlens.operators.enrich import register_view
 from orderlens.operators.joins import keys_not_in
 from orderlens.operators.validate import is_valid, rejected_lines, typed_lines, valid_lines
 from orderlens.plans.storage import OrderTable, replace_table
-from orderlens.schema import ORDER_COLUMNS
+from orderlens.schema import ORDER_COLUMNS, ORDER_VALUE_COLUMNS
 
 # Stage partition column: 'valid' or 'rejected' (text, as partition folders are read back as text).
 LINE_STATUS = "line_status"
@@ -111,5 +112,26 @@ def merge_new_orders(
     return table.read()
 
 
+def load_latest_deliveries(
+    table: OrderTable,
+    lines: DataFrame,
+    batches: DataFrame,
+    part: str,
+    quarantine_path: str,
+    stage_path: str,
+    load_time: dt.datetime | None = None,
+) -> DataFrame:
+    """Load deliveries as if those that a later one of the same file supersedes had never come.
+
+    ``table`` is a new version of the stored table that has the base, but no appended orders yet. Orders that
+    only superseded deliveries held are therefore gone from it, and lines that had lost to a superseded
+    one are back. Returns the table's values with the ``batch_id`` of each order, NULL for those of the base.
+    """
+    counting = latest_deliveries(batches)
+    merge_new_orders(table, lines.join(counting, "batch_id", "left_semi"), counting, part, quarantine_path, stage_path, load_time)
+    added = table.appended().select(*ORDER_VALUE_COLUMNS, "batch_id")
+    return table.base().select(*ORDER_VALUE_COLUMNS, F.lit(None).cast("bigint").alias("batch_id")).unionByName(added)
+
+
 def order_columns(rows: DataFrame) -> DataFrame:
     return rows.select(*ORDER_COLUMNS)

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import checks, reports
+from orderlens.operators import checks, forecast, pricing, reports
 from orderlens.operators.enrich import sales_view, view_fields
 from orderlens.plans.suite import run_analysis_suite
 from orderlens.plans.workspace import new_run_folder
-from orderlens.sources.tables import read_orders
+from orderlens.schema import RATE_TABLE
+from orderlens.sources.tables import read_orders, read_table
 
 
 def orders_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,6 +220,35 @@ def approx_channel_revenue_quantiles(spark, tables_dir):
     return reports.approx_channel_revenue_quantiles(orders_view(spark, tables_dir))
 
 
+def sales_cube(spark, tables_dir):
+    return reports.sales_cube(orders_view(spark, tables_dir))
+
+
+def unusual_unit_revenue(spark, tables_dir):
+    return pricing.unusual_unit_revenue(orders_view(spark, tables_dir))
+
+
+def monthly_dollar_revenue(spark, tables_dir):
+    """Writes every order's rate and dollar amounts to a new run folder and returns their monthly totals."""
+    path = f"{new_run_folder(spark, 'dollars')}/orders_usd"
+    converted = pricing.in_dollars(orders_view(spark, tables_dir), read_table(spark, tables_dir, RATE_TABLE))
+    converted.write.parquet(path)
+    return pricing.monthly_dollar_totals(spark.read.schema(converted.schema).parquet(path))
+
+
+def demand_forecast(spark, tables_dir, months=6):
+    """Forecasts of the last ``months`` months beside what was ordered; those of the coming ones are written.
+
+    The forecast of the months after the latest order goes to a new run folder.
+    """
+    units = forecast.monthly_units(orders_view(spark, tables_dir)).checkpoint()
+    history = forecast.units_by_month(units)
+    after = max(history, default=0) + 1
+    coming = forecast.forecast_units(units, history, after, months).select("product_id", "sales_month", "forecast_units")
+    coming.write.parquet(f"{new_run_folder(spark, 'forecast')}/product_forecast")
+    return forecast.forecast_units(units, history, after - months, months)
+
+
 # The enriched view and its derived fields, one row per stored order.
 
 def enriched_view(spark, tables_dir):

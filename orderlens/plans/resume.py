@@ -12,9 +12,10 @@ own part, so the repeat produces the same rows once.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -55,11 +56,14 @@ class BatchLoader:
                 return spark.createDataFrame([], LOG_SCHEMA)
             raise
 
+    def arrivals(self, batches: DataFrame) -> list[tuple[dt.datetime, int]]:
+        """Arrival time and batch id of the files not yet logged, in order (one small row per delivered file)."""
+        pending = batches.join(self.load_log().select("batch_id"), "batch_id", "left_anti")
+        return [tuple(row) for row in pending.select("received_at", "batch_id").orderBy("received_at", "batch_id").collect()]
+
     def pending_batches(self, batches: DataFrame) -> list[int]:
-        """Batch ids not yet logged, in arrival order (one small row per delivered file)."""
-        applied = self.load_log().select("batch_id")
-        pending = batches.join(applied, "batch_id", "left_anti").orderBy("received_at", "batch_id")
-        return [row.batch_id for row in pending.select("batch_id").collect()]
+        """Batch ids not yet logged, in arrival order."""
+        return [batch_id for _, batch_id in self.arrivals(batches)]
 
     def apply_batch(self, lines: DataFrame, batches: DataFrame, batch_id: int, load_time: dt.datetime) -> None:
         part = part_name(self.work_path, batch_id)
@@ -96,3 +100,33 @@ class BatchLoader:
                 break
             self.apply_batch(lines, batches, batch_id, load_time)
         return self.load_log()
+
+
+@dataclass
+class Feed:
+    """A loader with the lines and the list of the files that it has to load."""
+
+    loader: BatchLoader
+    lines: DataFrame
+    batches: DataFrame
+
+
+def load_in_turns(feeds: Sequence[Feed], stop_after: int | None = None) -> DataFrame:
+    """Lets several loaders add their files to one stored table, in the order in which all files arrived.
+
+    Each loader keeps its own log and names its parts after its own work folder, so none overwrites another's
+    orders, and a rerun goes on where any of them stopped. ``stop_after`` applies at most that many files.
+    Returns one row per applied file: its lines, the orders it added and the size of the table after it.
+    """
+    load_time = dt.datetime.now()
+    turns = sorted((received_at, batch_id, i) for i, feed in enumerate(feeds) for received_at, batch_id in feed.loader.arrivals(feed.batches))
+    for _, batch_id, i in turns[:stop_after]:
+        feeds[i].loader.apply_batch(feeds[i].lines, feeds[i].batches, batch_id, load_time)
+    log = feeds[0].loader.load_log().join(feeds[0].batches, "batch_id")
+    for feed in feeds[1:]:
+        log = log.unionByName(feed.loader.load_log().join(feed.batches, "batch_id"))
+    log = log.checkpoint()
+    before = feeds[0].loader.table.read().count() - (log.agg(F.sum("lines_inserted")).first()[0] or 0)
+    # One row per file: the window runs over the short log, not over orders.
+    added = F.sum("lines_inserted").over(Window.orderBy("received_at", "batch_id"))
+    return log.select("batch_id", "lines_read", F.col("lines_inserted").alias("orders_added"), (added + before).alias("table_orders"))

@@ -42,6 +42,12 @@ class OrderTable:
     parts_root: str
     base_paths: Sequence[str] = field(default_factory=tuple)
 
+    def base(self) -> DataFrame:
+        """The rows of the read-only base (14 columns)."""
+        if not self.base_paths:
+            return self.spark.createDataFrame([], ORDER_SCHEMA)
+        return self.spark.read.parquet(*self.base_paths).select(*ORDER_COLUMNS)
+
     def _appended(self) -> DataFrame:
         try:
             return self.spark.read.schema(APPENDED_SCHEMA).parquet(self.parts_root)
@@ -63,10 +69,7 @@ class OrderTable:
         A job that is repeating the writing of a part compares against the table without that
         part, so the repeat sees exactly what the first attempt saw.
         """
-        rows = self.appended(without_part).select(*ORDER_COLUMNS)
-        for path in self.base_paths:
-            rows = self.spark.read.parquet(path).select(*ORDER_COLUMNS).unionByName(rows)
-        return rows
+        return self.base().unionByName(self.appended(without_part).select(*ORDER_COLUMNS))
 
     def write_part(self, rows: DataFrame, name: str) -> None:
         """Write ``rows`` (14 columns + batch_id + line_number) as part ``name``, replacing it."""

@@ -22,6 +22,12 @@ ORDER_TABLE = "order_book"
 EXTRACT_TABLE = "order_extract"
 BATCH_TABLE = "load_batches"
 
+# Delivered files that wait to be loaded, and their lines.
+PENDING_EXTRACT_TABLE = "pending_extract"
+PENDING_BATCH_TABLE = "pending_batches"
+
+RATE_TABLE = "exchange_rates"
+
 # The 13 delivered fields of an extract line, in file order, with their CSV header names.
 EXTRACT_FIELDS = (
     ("order_number", "OrderNumber"),

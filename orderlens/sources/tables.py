@@ -24,11 +24,11 @@ def read_orders(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, ORDER_TABLE).select(*ORDER_COLUMNS)
 
 
-def read_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_extract_lines(spark: SparkSession, folder: str, name: str = EXTRACT_TABLE) -> DataFrame:
     """Delivered extract lines: batch_id, line_number, the 13 text fields and corrupt_line."""
-    return read_table(spark, folder, EXTRACT_TABLE).select(*EXTRACT_LINE_SCHEMA.fieldNames())
+    return read_table(spark, folder, name).select(*EXTRACT_LINE_SCHEMA.fieldNames())
 
 
-def read_batches(spark: SparkSession, folder: str) -> DataFrame:
+def read_batches(spark: SparkSession, folder: str, name: str = BATCH_TABLE) -> DataFrame:
     """One row per delivered file: batch_id, file_name, extract_date, received_at, declared_rows."""
-    return read_table(spark, folder, BATCH_TABLE).select(*BATCH_SCHEMA.fieldNames())
+    return read_table(spark, folder, name).select(*BATCH_SCHEMA.fieldNames())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import duckdb
 
-TABLES = ("order_book", "order_extract", "load_batches")
+TABLES = ("order_book", "order_extract", "load_batches", "pending_extract", "pending_batches", "exchange_rates")
 
 
 def duckdb_result(folder: str, query: str):

@@ -59,6 +59,9 @@ CASES = [
     (jobs.customer_scorecard, sql.CUSTOMER_SCORECARD_SQL),
     (jobs.product_monthly_sales, sql.PRODUCT_MONTHLY_SALES_SQL),
     (jobs.customer_monthly_retention, sql.CUSTOMER_MONTHLY_RETENTION_SQL),
+    (jobs.monthly_dollar_revenue, sql.MONTHLY_DOLLAR_REVENUE_SQL),
+    (jobs.sales_cube, sql.SALES_CUBE_SQL),
+    (jobs.unusual_unit_revenue, sql.UNUSUAL_UNIT_REVENUE_SQL),
     (jobs.enriched_view, sql.ENRICHED_VIEW_SQL),
     (jobs.view_total_cost, sql.VIEW_TOTAL_COST_SQL),
     (jobs.view_profit, sql.VIEW_PROFIT_SQL),
@@ -72,8 +75,8 @@ CASES = [
     (jobs.view_preview, sql.VIEW_PREVIEW_SQL),
 ]
 
-# Reports whose row order is fully fixed by their sort; the enriched-view rows have no order.
-UNORDERED = {jobs.enriched_view, *[job for job, _ in CASES if job.__name__.startswith("view_") and job is not jobs.view_preview]}
+# Reports whose rows have no order; all others are fully ordered by their sort.
+UNORDERED = {jobs.enriched_view, jobs.sales_cube, jobs.unusual_unit_revenue, *[job for job, _ in CASES if job.__name__.startswith("view_") and job is not jobs.view_preview]}
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
@@ -85,5 +88,5 @@ def test_report_matches_sql(spark, data_root, folder_name, job, query):
     names, expected = duckdb_result(folder, query)
     assert frame.columns == names
     if job in UNORDERED:
-        ours, expected = sorted(ours), sorted(expected)
+        ours, expected = sorted(ours, key=str), sorted(expected, key=str)
     assert ours == expected
