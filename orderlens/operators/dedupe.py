@@ -2,8 +2,8 @@
 
 Among valid lines, each order number (exact text) keeps the line of the earliest received file
 (``received_at``, then ``batch_id``) and, within it, the lowest line number. The winner is chosen
-with ``min_by`` in a hash aggregate, so duplicates collapse map-side before the shuffle on the
-order number and no group is ever sorted or collected.
+with ``min_by``, which Spark plans as a sort aggregate: duplicates collapse map-side before the
+shuffle on the order number, and no group is collected.
 """
 
 from __future__ import annotations

@@ -118,9 +118,9 @@ def high_revenue_low_margin(view: DataFrame, unique_orders: bool = True) -> Data
     return top(report, [_desc("total_revenue"), _asc("customer_id")], None)
 
 
-def _with_latest_order(per_group: DataFrame) -> DataFrame:
-    """Attach the latest order date over all rows, taken from the per-group latest dates."""
-    latest = per_group.agg(F.max("last_order_date")).scalar()
+def _with_latest_order(per_group: DataFrame, view: DataFrame | GroupedTotals) -> DataFrame:
+    """Attach the latest order date of ``view``, for which only that column is read."""
+    latest = summarize(view, [], [("latest", "last_order_date")]).scalar()
     return per_group.withColumn("_latest", latest)
 
 
@@ -132,7 +132,7 @@ def lapsed_customers(view: DataFrame, limit: int = TOP_CUSTOMERS, unique_orders:
         [("last_order_date", "last_order_date"), ("total_orders", "orders"), ("lifetime_revenue", "revenue")],
         unique_orders,
     )
-    report = _with_latest_order(per_customer).select(
+    report = _with_latest_order(per_customer, view).select(
         "customer_id",
         "last_order_date",
         F.datediff("_latest", "last_order_date").alias("days_since_last_order"),
@@ -167,7 +167,7 @@ def customer_scorecard(view: DataFrame, unique_orders: bool = True) -> DataFrame
         ],
         unique_orders,
     )
-    report = _with_latest_order(per_customer).select(
+    report = _with_latest_order(per_customer, view).select(
         "customer_id",
         "lifetime_orders",
         "revenue_clv",
@@ -283,13 +283,13 @@ def channel_margin(view: DataFrame) -> DataFrame:
 
 
 def channel_revenue_share(view: DataFrame) -> DataFrame:
-    """Each channel's percentage of all revenue (the total is summed from the channel rows)."""
+    """Each channel's percentage of all revenue (the total is summed over the few channel rows)."""
     per_channel = summarize(view, ["channel"], [("total_revenue", "revenue")])
-    overall = per_channel.agg(F.sum("total_revenue")).scalar()
-    report = per_channel.select(
+    overall = F.sum("total_revenue").over(Window.partitionBy())
+    report = per_channel.withColumn("_overall", overall).select(
         "channel",
         "total_revenue",
-        exact_ratio(F.lit(100) * F.col("total_revenue"), overall).alias("revenue_contribution_pct"),
+        exact_ratio(F.lit(100) * F.col("total_revenue"), F.col("_overall")).alias("revenue_contribution_pct"),
     )
     return top(report, [_desc("revenue_contribution_pct"), _asc("channel")], None)
 

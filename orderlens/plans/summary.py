@@ -6,15 +6,16 @@ partitions (dynamic partition overwrite); other months are not read or written.
 one refresh are disjoint from the stored ones (new order numbers only), so adding the counts and
 sums gives exactly the totals over all orders.
 
-Each month row records the number of the last refresh applied to it. A refresh repeated after a
-failure skips months that already carry its number, so a month is never counted twice.
+Each month row records, for every writer, the number of its last refresh applied to the month. A refresh
+repeated after a failure skips months that already carry its number, so a month is never counted twice,
+and several writers can refresh one summary by turns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, IntegerType, LongType, MapType, StringType, StructField, StructType
 
 from orderlens.functions.calendar import sales_month
 from orderlens.operators.enrich import row_profit
@@ -27,7 +28,7 @@ STORED_SUMMARY_SCHEMA = StructType(
         StructField("total_orders", LongType()),
         StructField("monthly_revenue", DecimalType(26, 2)),
         StructField("monthly_profit", DecimalType(36, 2)),
-        StructField("refresh", IntegerType()),
+        StructField("refreshes", MapType(StringType(), IntegerType())),
         StructField("sales_month", StringType()),
     ]
 )
@@ -48,9 +49,13 @@ def monthly_totals(orders: DataFrame, unique_orders: bool = True) -> DataFrame:
     )
 
 
+def _no_refreshes() -> Column:
+    return F.create_map().cast("map<string,int>")
+
+
 def _write_months(rows: DataFrame, path: str) -> None:
     (
-        rows.select(*SUMMARY_COLUMNS, "refresh")
+        rows.select(*SUMMARY_COLUMNS, "refreshes")
         .repartition("sales_month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -60,8 +65,8 @@ def _write_months(rows: DataFrame, path: str) -> None:
 
 
 def create_summary(orders: DataFrame, path: str) -> DataFrame:
-    """Write the summary of ``orders`` as refresh 0 and return it."""
-    _write_months(monthly_totals(orders).withColumn("refresh", F.lit(0)), path)
+    """Write the summary of ``orders``, not refreshed by any writer yet, and return it."""
+    _write_months(monthly_totals(orders).withColumn("refreshes", _no_refreshes()), path)
     return read_summary(orders.sparkSession, path)
 
 
@@ -74,24 +79,27 @@ def read_summary(spark, path: str) -> DataFrame:
     return _read_stored(spark, path).select(*SUMMARY_COLUMNS).orderBy("sales_month")
 
 
-def apply_new_orders(new_orders: DataFrame, path: str, refresh: int) -> DataFrame:
+def apply_new_orders(new_orders: DataFrame, path: str, refresh: int, writer: str = "merge") -> DataFrame:
     """Add ``new_orders`` to the months they touch; rewrite those months only.
 
-    ``refresh`` numbers must grow from one refresh to the next.
+    ``refresh`` numbers must grow from one refresh of ``writer`` to its next. Writers must take turns.
     """
     spark = new_orders.sparkSession
     delta = monthly_totals(new_orders)
     stored = _read_stored(spark, path)
-    touched = delta.join(stored.select("sales_month", "refresh", *SUMMARY_COLUMNS[1:]).withColumnsRenamed(
+    touched = delta.join(stored.select("sales_month", "refreshes", *SUMMARY_COLUMNS[1:]).withColumnsRenamed(
         {"total_orders": "_orders", "monthly_revenue": "_revenue", "monthly_profit": "_profit"}
     ), "sales_month", "left")
-    pending = touched.filter(F.col("refresh").isNull() | (F.col("refresh") < refresh))
+    known = F.coalesce("refreshes", _no_refreshes())
+    pending = touched.filter(F.coalesce(F.try_element_at(known, F.lit(writer)), F.lit(0)) < refresh)
     updated = pending.select(
         "sales_month",
         (F.coalesce("_orders", F.lit(0)) + F.col("total_orders")).alias("total_orders"),
         (F.coalesce("_revenue", F.lit(0)) + F.col("monthly_revenue")).cast(DecimalType(26, 2)).alias("monthly_revenue"),
         (F.coalesce("_profit", F.lit(0)) + F.col("monthly_profit")).cast(DecimalType(36, 2)).alias("monthly_profit"),
-        F.lit(refresh).alias("refresh"),
+        F.map_concat(
+            F.map_filter(known, lambda name, _: name != writer), F.create_map(F.lit(writer), F.lit(refresh))
+        ).alias("refreshes"),
     )
     # The touched months are few; checkpointing them cuts the read of the summary out of the
     # write that replaces those months.

@@ -55,7 +55,7 @@ class ExtractStream:
         self.table.write_part(stamp(new_orders, dt.datetime.now()), part)
         if self.summary_path is not None:
             added = self.table.appended().filter(F.col(PART_COLUMN) == part).select(*ORDER_COLUMNS)
-            apply_new_orders(added, self.summary_path, refresh=epoch_id + 1)
+            apply_new_orders(added, self.summary_path, refresh=epoch_id + 1, writer=self.work_path)
 
     def start(self, source_path: str, files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
         """Start the stream over ``source_path``; with ``available_now`` it stops when caught up."""

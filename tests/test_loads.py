@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderlens.operators.dedupe import first_valid_line_per_order
 from orderlens.operators.validate import typed_lines
 from orderlens.plans.load import load_order_extract, merge_new_orders
-from orderlens.plans.resume import BatchLoader
+from orderlens.plans.resume import BatchLoader, Feed, load_in_turns
 from orderlens.plans.storage import OrderTable, part_name, write_date_layout
 from orderlens.plans.summary import apply_new_orders, create_summary, read_summary
 from orderlens.schema import BATCH_SCHEMA, EXTRACT_LINE_SCHEMA, ORDER_SCHEMA
@@ -106,6 +106,35 @@ def test_summary_refresh_is_applied_once(spark, scratch):
     assert [(m, n, str(rev), str(p)) for m, n, rev, p in got] == [("2020-01", 2, "18.00", "13.98"), ("2020-02", 1, "9.00", "6.99")]
 
 
+def test_a_stream_and_a_merge_refresh_one_summary(spark, scratch):
+    files, path = batches(spark), f"{scratch}/summary"
+    create_summary(spark.createDataFrame([], ORDER_SCHEMA), path)
+    table = OrderTable(spark, f"{scratch}/parts")
+    stream = ExtractStream(table, files, f"{scratch}/stream", path)
+    stream.process(extract(spark, [line(2, 2, "S1")]), 0)
+    part = part_name("merge", 1)
+    merge_new_orders(table, extract(spark, [line(3, 2, "M1")]), files, part, f"{scratch}/q", f"{scratch}/s")
+    apply_new_orders(table.appended().where(F.col("part") == part), path, refresh=1)
+    stream.process(extract(spark, [line(2, 2, "S1")]), 0)
+    assert [(r.sales_month, r.total_orders) for r in read_summary(spark, path).collect()] == [("2021-01", 2)]
+
+
+def test_loaders_take_turns_and_restart(spark, scratch):
+    lines, files = extract(spark, LINES), batches(spark)
+    table = OrderTable(spark, f"{scratch}/parts")
+
+    def feeds():
+        return [
+            Feed(BatchLoader(table, f"{scratch}/{name}"), lines, files.where(F.col("batch_id").isin(*ids)))
+            for name, ids in (("first", [1, 3]), ("second", [2]))
+        ]
+
+    assert load_in_turns(feeds(), stop_after=2).count() == 2
+    got = sorted(tuple(row) for row in load_in_turns(feeds()).collect())
+    assert got == [(1, 3, 1, 3), (2, 2, 2, 2), (3, 3, 1, 4)]
+    assert table.read().count() == 4
+
+
 def test_delivery_without_lines(spark, scratch):
     lines, files = extract(spark, [x for x in LINES if x[0] != 1]), batches(spark)
     log = BatchLoader(OrderTable(spark, f"{scratch}/parts"), f"{scratch}/work").run(lines, files)
