@@ -47,9 +47,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def graded_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled texts with a severity: 0 clean, 1 toxic, 2 toxic in a text that is of low quality as well."""
-    grade = F.when(F.col("toxic") == 0, 0).when(F.col("quality") == 0, 2).otherwise(1)
-    labels = labels.where("toxic is not null").select("doc_id", grade.alias("grade"))
+    """Labelled texts with the severity that ``toxic`` states: 0 clean, 1 and upwards toxic."""
+    labels = labels.where("toxic is not null").select("doc_id", F.col("toxic").alias("grade"))
     return documents.select("doc_id", "text").join(broadcast_if_small(labels), "doc_id").select("text", "grade")
 
 

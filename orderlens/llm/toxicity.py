@@ -6,7 +6,8 @@ one threshold for each step between grades, so all steps share the weights:
 P(grade >= k) = logistic(sum of stem weights - threshold k). The expected severity is the sum of these
 probabilities over all steps.
 
-Stems are chosen by their counts over all labelled texts. The weights are fitted on at most
+Stems are chosen by their counts over all labelled texts: they must occur in toxic texts more often than
+chance explains, since a few labelled texts would otherwise bring mostly stems that tell nothing. The weights are fitted on at most
 ``sample_rows`` labelled texts, which only bring their few chosen stems to Spark's driver.
 """
 
@@ -46,7 +47,7 @@ def _stems(part: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([part.stems(n).codes() for n in STEMS]), np.tile(row, len(STEMS))
 
 
-def _choose_stems(labelled: DataFrame, most: int, least_texts: int) -> np.ndarray:
+def _choose_stems(labelled: DataFrame, most: int, least_texts: int, least_surplus: float) -> np.ndarray:
     """The stems that tell graded texts from clean ones best, over all labelled texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +80,7 @@ def _choose_stems(labelled: DataFrame, most: int, least_texts: int) -> np.ndarra
         return np.zeros(0, np.uint64)
     counts = labelled.mapInArrow(count, "stem long, texts long, toxic long").groupBy("stem").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     surplus = (F.col("toxic") - F.col("texts") * share) / F.sqrt(F.col("texts") * share * (1 - share))
-    best = counts.where(F.col("toxic") >= least_texts).orderBy(surplus.desc(), "stem").limit(most)
+    best = counts.where((F.col("toxic") >= least_texts) & (surplus >= least_surplus)).orderBy(surplus.desc(), "stem").limit(most)
     return np.array([row["stem"] for row in best.select("stem").collect()], np.int64).view(np.uint64)
 
 
@@ -117,14 +118,19 @@ def _fit(texts: np.ndarray, stems: np.ndarray, uses: np.ndarray, grades: np.ndar
     return x[:n_stems], x[n_stems] + np.concatenate([[0.0], np.cumsum(np.exp(x[n_stems + 1 :]))])
 
 
-def fit_severity(labelled: DataFrame, sample_rows: int = 20_000, stems: int = 1_000, least_texts: int = 3, penalty: float = 0.1) -> SeverityModel:
+def fit_severity(
+    labelled: DataFrame, sample_rows: int = 20_000, stems: int = 1_000, least_texts: int = 3, least_surplus: float = 2.0, penalty: float = 0.1
+) -> SeverityModel:
     """Fits the model on ``labelled`` (text, grade from 0 for clean text upwards).
 
+    At most ``stems`` stems are used. Each occurs in ``least_texts`` toxic texts or more, and its toxic texts
+    exceed their expected number by at least ``least_surplus`` standard deviations.
+
     Rows without a grade are not used; null texts count as empty. With no labelled rows, or all of one
     kind, there is nothing to learn, and the model finds every text clean.
     """
     labelled = labelled.where("grade >= 0").select(F.col("text").cast("string").alias("text"), F.col("grade").cast("int").alias("grade"))
-    chosen = CodeSet(_choose_stems(labelled, stems, least_texts))
+    chosen = CodeSet(_choose_stems(labelled, stems, least_texts, least_surplus))
     if not len(chosen.codes):
         return SeverityModel(chosen, np.zeros(0), np.array([50.0]))
     shared = labelled.sparkSession.sparkContext.broadcast(chosen)
