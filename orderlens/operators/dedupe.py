@@ -34,13 +34,13 @@ def arrival_order_key(*leading: F.Column) -> F.Column:
 
 def first_line_per_order(valid: DataFrame, batches: DataFrame) -> DataFrame:
     """One row per order number: its 13 typed values plus the batch_id and line_number kept."""
-    payload = F.struct(*[F.col(c) for c in ORDER_VALUE_COLUMNS if c != "order_number"], "batch_id", "line_number")
-    winners = (
-        with_arrival(valid, batches)
-        .groupBy("order_number")
-        .agg(F.min_by(payload, arrival_order_key()).alias("kept"))
-    )
-    return winners.select("order_number", "kept.*")
+    return first_per_order(with_arrival(valid, batches), arrival_order_key())
+
+
+def first_per_order(valid: DataFrame, order: F.Column, *carried: str) -> DataFrame:
+    """The first line of each order number in ``order``, with the ``carried`` columns added."""
+    payload = F.struct(*[F.col(c) for c in ORDER_VALUE_COLUMNS if c != "order_number"], "batch_id", "line_number", *carried)
+    return valid.groupBy("order_number").agg(F.min_by(payload, order).alias("kept")).select("order_number", "kept.*")
 
 
 def first_valid_line_per_order(typed: DataFrame, batches: DataFrame) -> DataFrame:

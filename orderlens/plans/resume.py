@@ -1,28 +1,32 @@
-"""Restartable file-by-file loading with a load log.
-
-Files are applied one at a time in arrival order (``received_at``, then ``batch_id``). Each file
-is a few distributed Spark jobs: stage and validate its lines, quarantine the invalid ones,
-append its new orders as one table part, then record a log row. The log row is written last,
-so a file counts as applied only when everything before it is on disk. A rerun skips logged
-files and repeats an interrupted file from scratch: each of its outputs is a folder named after
-the file that is overwritten, and new orders are checked against the table without that file's
-own part, so the repeat produces the same rows once.
+"""Restartable loading of delivered files with a load log.
+
+Files count in arrival order (``received_at``, then ``batch_id``), as if they were applied one after the
+other. A run handles all files that are not logged yet together: it stages and validates their lines,
+quarantines the invalid ones, finds the first line of every order and compares these with the stored
+table, each in one pass, however many files there are. Then it appends one table part for each file and
+last of all records the log rows, so a file counts as applied only when everything before it is on disk.
+
+A rerun skips logged files and repeats the others from scratch. It first empties the parts that a stopped
+run has left, so each order is stored once, even if a file that goes before them has arrived since.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from orderlens.operators.dedupe import first_line_per_order
+from orderlens.operators.dedupe import first_per_order
 from orderlens.operators.joins import keys_not_in
-from orderlens.plans.load import LINE_STATUS, stage_lines, staged_valid, stamp, write_quarantine
-from orderlens.plans.storage import OrderTable, part_name
+from orderlens.operators.validate import rejected_lines
+from orderlens.plans.load import LINE_STATUS, stage_lines, staged_valid, stamp
+from orderlens.plans.storage import OrderTable, part_name, replace_folders
 
 LOG_SCHEMA = StructType(
     [
@@ -56,49 +60,18 @@ class BatchLoader:
                 return spark.createDataFrame([], LOG_SCHEMA)
             raise
 
-    def arrivals(self, batches: DataFrame) -> list[tuple[dt.datetime, int]]:
-        """Arrival time and batch id of the files not yet logged, in order (one small row per delivered file)."""
-        pending = batches.join(self.load_log().select("batch_id"), "batch_id", "left_anti")
-        return [tuple(row) for row in pending.select("received_at", "batch_id").orderBy("received_at", "batch_id").collect()]
-
-    def pending_batches(self, batches: DataFrame) -> list[int]:
-        """Batch ids not yet logged, in arrival order."""
-        return [batch_id for _, batch_id in self.arrivals(batches)]
-
-    def apply_batch(self, lines: DataFrame, batches: DataFrame, batch_id: int, load_time: dt.datetime) -> None:
-        part = part_name(self.work_path, batch_id)
-        folder = f"{self.work_path}/batch={batch_id}"
-        staged = stage_lines(lines.filter(F.col("batch_id") == batch_id), f"{folder}/stage")
-        write_quarantine(staged, f"{self.work_path}/quarantine/batch_id={batch_id}")
-        # Kept once: the key check below reads the kept orders more than once.
-        kept = first_line_per_order(staged_valid(staged), batches).checkpoint(eager=True)
-        new_orders = keys_not_in(kept, self.table.read(without_part=part), "order_number")
-        self.table.write_part(stamp(new_orders, load_time), part)
-        counts = staged.agg(
-            F.count(F.lit(1)).alias("lines_read"),
-            F.count(F.when(F.col(LINE_STATUS) == "valid", 1)).alias("lines_valid"),
-        )
-        inserted = self.table.appended().filter(F.col("part") == part).agg(F.count(F.lit(1))).scalar()
-        entry = counts.withColumn("lines_inserted", inserted).select(
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-            "lines_read",
-            "lines_valid",
-            (F.col("lines_read") - F.col("lines_valid")).alias("lines_rejected"),
-            "lines_inserted",
-            (F.col("lines_valid") - F.col("lines_inserted")).alias("lines_duplicate"),
-        )
-        entry.coalesce(1).write.mode("overwrite").parquet(f"{self.log_path}/part={part}")
+    def arrivals(self, batches: DataFrame) -> list[tuple[dt.datetime | None, int]]:
+        """Arrival time and batch id of the files not yet logged (one small row per delivered file)."""
+        pending = batches.join(self.load_log().select("batch_id"), "batch_id", "left_anti").where("batch_id is not null")
+        return [tuple(row) for row in pending.groupBy("batch_id").agg(F.min("received_at").alias("at")).select("at", "batch_id").collect()]
 
     def run(self, lines: DataFrame, batches: DataFrame, stop_after: int | None = None) -> DataFrame:
         """Apply pending files in arrival order; ``stop_after`` applies at most that many this run.
 
         Returns the load log, one row per applied file.
         """
-        load_time = dt.datetime.now()
-        for done, batch_id in enumerate(self.pending_batches(batches)):
-            if stop_after is not None and done >= stop_after:
-                break
-            self.apply_batch(lines, batches, batch_id, load_time)
+        feeds = [Feed(self, lines, batches)]
+        _apply(feeds, _turns(feeds)[:stop_after])
         return self.load_log()
 
 
@@ -111,6 +84,45 @@ class Feed:
     batches: DataFrame
 
 
+def _turns(feeds: Sequence[Feed]) -> list[tuple[int, int]]:
+    """Feed and batch id of all files not yet logged, in arrival order; files of unknown arrival come last."""
+    found = [(at is None, at or dt.datetime.min, batch_id, i) for i, feed in enumerate(feeds) for at, batch_id in feed.loader.arrivals(feed.batches)]
+    return [(i, batch_id) for _, _, batch_id, i in sorted(found)]
+
+
+def _apply(feeds: Sequence[Feed], turns: Sequence[tuple[int, int]]) -> None:
+    """Adds the files of ``turns`` to the table that all feeds share, and then to the logs of their loaders."""
+    if not turns:
+        return
+    table, load_time = feeds[0].loader.table, dt.datetime.now()
+    parts = [part_name(feeds[i].loader.work_path, batch_id) for i, batch_id in turns]
+    valid, logs = [], []
+    for i, feed in enumerate(feeds):
+        own = [(batch_id, turn, parts[turn]) for turn, (f, batch_id) in enumerate(turns) if f == i]
+        if not own:
+            continue
+        work = feed.loader.work_path
+        # A folder for each run: a stopped run may have left its own behind.
+        staged = stage_lines(feed.lines.where(F.col("batch_id").isin([x[0] for x in own])), f"{work}/stage/{uuid.uuid4().hex}")
+        replace_folders(rejected_lines(staged.where(F.col(LINE_STATUS) == "rejected")).hint("rebalance", "batch_id"), "batch_id", f"{work}/quarantine")
+        files = F.broadcast(table.spark.createDataFrame(own, "batch_id long, turn long, part string"))
+        valid.append(staged_valid(staged).join(files, "batch_id"))
+        read = staged.groupBy("batch_id").agg(
+            F.count(F.lit(1)).alias("lines_read"), F.count_if(F.col(LINE_STATUS) == "valid").alias("lines_valid")
+        )
+        logs.append((f"{work}/load_log", files.join(read, "batch_id", "left")))
+    # Kept once: the key check below reads the kept orders more than once.
+    kept = first_per_order(reduce(DataFrame.unionByName, valid), F.struct("turn", "line_number"), "part").checkpoint()
+    table.empty_parts(parts)
+    table.write_parts(stamp(keys_not_in(kept, table.read(), "order_number"), load_time))
+    inserted = table.appended().where(F.col("part").isin(parts)).groupBy("part").agg(F.count(F.lit(1)).alias("lines_inserted"))
+    for path, files in logs:
+        log = files.join(inserted, "part", "left").fillna(0)
+        log = log.withColumn("lines_rejected", F.col("lines_read") - F.col("lines_valid"))
+        log = log.withColumn("lines_duplicate", F.col("lines_valid") - F.col("lines_inserted"))
+        replace_folders(log.select(*LOG_SCHEMA.fieldNames(), "part").coalesce(1), "part", path)
+
+
 def load_in_turns(feeds: Sequence[Feed], stop_after: int | None = None) -> DataFrame:
     """Lets several loaders add their files to one stored table, in the order in which all files arrived.
 
@@ -118,15 +130,12 @@ def load_in_turns(feeds: Sequence[Feed], stop_after: int | None = None) -> DataF
     orders, and a rerun goes on where any of them stopped. ``stop_after`` applies at most that many files.
     Returns one row per applied file: its lines, the orders it added and the size of the table after it.
     """
-    load_time = dt.datetime.now()
-    turns = sorted((received_at, batch_id, i) for i, feed in enumerate(feeds) for received_at, batch_id in feed.loader.arrivals(feed.batches))
-    for _, batch_id, i in turns[:stop_after]:
-        feeds[i].loader.apply_batch(feeds[i].lines, feeds[i].batches, batch_id, load_time)
+    _apply(feeds, _turns(feeds)[:stop_after])
     log = feeds[0].loader.load_log().join(feeds[0].batches, "batch_id")
     for feed in feeds[1:]:
         log = log.unionByName(feed.loader.load_log().join(feed.batches, "batch_id"))
     log = log.checkpoint()
     before = feeds[0].loader.table.read().count() - (log.agg(F.sum("lines_inserted")).first()[0] or 0)
     # One row per file: the window runs over the short log, not over orders.
-    added = F.sum("lines_inserted").over(Window.orderBy("received_at", "batch_id"))
+    added = F.sum("lines_inserted").over(Window.orderBy(F.col("received_at").asc_nulls_last(), "batch_id"))
     return log.select("batch_id", "lines_read", F.col("lines_inserted").alias("orders_added"), (added + before).alias("table_orders"))

@@ -76,6 +76,21 @@ class OrderTable:
         columns = [*ORDER_COLUMNS, "batch_id", "line_number"]
         rows.select(*columns).write.mode("overwrite").parquet(f"{self.parts_root}/{PART_COLUMN}={name}")
 
+    def write_parts(self, rows: DataFrame) -> None:
+        """Write ``rows``, which name their part in the column ``part``, replacing the parts that they name."""
+        columns = [*ORDER_COLUMNS, "batch_id", "line_number", PART_COLUMN]
+        replace_folders(rows.select(*columns).hint("rebalance", PART_COLUMN), PART_COLUMN, self.parts_root)
+
+    def empty_parts(self, names: Sequence[str]) -> None:
+        """Empty those of the named parts that hold rows, such as what a stopped run has left."""
+        for row in self._appended().filter(F.col(PART_COLUMN).isin(*names)).select(PART_COLUMN).distinct().collect():
+            self.write_part(self.spark.createDataFrame([], APPENDED_SCHEMA), row[PART_COLUMN])
+
+
+def replace_folders(rows: DataFrame, column: str, path: str) -> None:
+    """Write one folder for each value of ``column`` under ``path``; folders of other values stay as they are."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite the stored order table at ``path`` with ``rows`` and return it read back."""

@@ -1,8 +1,8 @@
 """Streaming ingestion of extract files as they arrive.
 
-Extract lines arrive as files in a source folder (Parquet files with the extract-line columns,
-one or more per delivered file). A Structured Streaming file source picks them up oldest first;
-every micro-batch runs the same validated load as a batch job through ``foreachBatch``:
+Extract lines arrive as files in a source folder (one Parquet file with the extract-line columns
+per delivered file). A Structured Streaming file source picks them up oldest first, several to a
+micro-batch, so the stored table is not scanned anew for every file; every micro-batch runs the same validated load as a batch job through ``foreachBatch``:
 
 - stage and validate the lines, write invalid ones to the quarantine;
 - keep the first valid line per order (earliest received file, then lowest line);
@@ -57,7 +57,7 @@ class ExtractStream:
             added = self.table.appended().filter(F.col(PART_COLUMN) == part).select(*ORDER_COLUMNS)
             apply_new_orders(added, self.summary_path, refresh=epoch_id + 1, writer=self.work_path)
 
-    def start(self, source_path: str, files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+    def start(self, source_path: str, files_per_trigger: int = 8, available_now: bool = True) -> StreamingQuery:
         """Start the stream over ``source_path``; with ``available_now`` it stops when caught up."""
         spark = self.table.spark
         lines = (

@@ -8,10 +8,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlens.operators.dedupe import first_valid_line_per_order
 from orderlens.operators.validate import typed_lines
+from orderlens.plans import resume
 from orderlens.plans.load import load_order_extract, merge_new_orders
 from orderlens.plans.resume import BatchLoader, Feed, load_in_turns
 from orderlens.plans.storage import OrderTable, part_name, write_date_layout
@@ -93,6 +95,24 @@ def test_restarted_load_matches_uninterrupted_load(spark, scratch):
     assert log == {2: (2, 2, 0, 2, 0), 1: (3, 2, 1, 1, 1), 3: (3, 2, 1, 1, 1)}
 
 
+def test_file_that_arrives_after_a_stop_but_goes_first(spark, scratch, monkeypatch):
+    lines, files = extract(spark, [line(1, 2, "X1"), line(2, 2, "X1", revenue="2.00")]), batches(spark)
+    table = OrderTable(spark, f"{scratch}/parts")
+    loader, write = BatchLoader(table, f"{scratch}/work"), resume.replace_folders
+
+    def stop_at_log(rows, column, path):
+        if path == loader.log_path:
+            raise InterruptedError
+        write(rows, column, path)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(resume, "replace_folders", stop_at_log)
+        loader.run(lines, files.where("batch_id = 1"))
+    assert [r.batch_id for r in table.appended().collect()] == [1]
+    assert {r.batch_id: r.lines_inserted for r in loader.run(lines, files).collect()} == {1: 0, 2: 1, 3: 0}
+    assert [(r.batch_id, str(r.total_revenue)) for r in table.appended().collect()] == [(2, "2.00")]
+
+
 def test_summary_refresh_is_applied_once(spark, scratch):
     orders = spark.createDataFrame(
         [("O1", dt.date(2020, 1, 5), dt.date(2020, 1, 6), 1, "R", "USD", "W", 1, 1, 2, None, None, None, None)], ORDER_SCHEMA
