@@ -21,9 +21,14 @@ from orderlens.plans.workspace import new_run_folder
 from orderlens.sources.tables import read_table
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Numbers the rows, since ids may be null or repeated. ``docs`` is read from files, which fix the numbers."""
-    return docs.withColumn("_row", F.monotonically_increasing_id())
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Numbers the rows, since ids may be null or repeated.
+
+    The numbers are stored with the rows: worked out again, they would differ if executors came or went in between.
+    """
+    numbered, path = docs.withColumn("_row", F.monotonically_increasing_id()), new_run_folder(spark, "numbered")
+    numbered.write.parquet(path)
+    return spark.read.schema(numbered.schema).parquet(path)
 
 
 def _without(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -38,14 +43,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one row of each group of near-duplicates, the first; all null and blank texts are one group."""
-    rows = _numbered(docs)
+    rows = _numbered(spark, docs)
     groups = near_duplicates(rows, shingle=3, most_bits=3, key="_row")
     return _without(rows, groups.where("_row <> component").select("_row")).select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps documents that contain no passage of ten words, or whole shorter item, of the benchmark."""
-    rows = _numbered(docs)
+    rows = _numbered(spark, docs)
     found = find_benchmark_passages(rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
     return _without(rows, found.where("n_hit > 0").select(F.col("doc_id").alias("_row"))).select(*docs.columns)
 

@@ -44,3 +44,27 @@ def test_empty_tables(spark, scratch):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     assert run(spark, scratch).count() == 0
+
+
+def test_same_rows_go_when_cores_are_lost(spark, scratch):
+    """Between a stage's search and the reading of its result, the files are dealt over fewer cores."""
+    draw = random.Random(5)
+    text = lambda n: " ".join("".join(draw.choice("aeiounrst") for _ in range(draw.randint(3, 8))) for _ in range(n))
+    item = text(14)
+    docs = [(i, text(60), "en", "src1", 1) for i in range(240)]
+    docs += [(300 + i, docs[i][1].upper(), "en", "src1", 1) for i in range(0, 240, 8)]
+    docs += [(600 + i, f"{text(20)} {item} {text(9)}", "en", "src1", 1) for i in range(30)]
+    spark.createDataFrame(docs, COLUMNS).repartition(12, "doc_id").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    cores, stages = "spark.sql.leafNodeDefaultParallelism", dict(STAGES)
+    kept = {}
+    for name in ("near duplicates", "benchmark decontamination"):
+        try:
+            spark.conf.set(cores, 12)
+            left = stages[name](spark, spark.read.parquet(f"{scratch}/documents.parquet"), scratch)
+            spark.conf.set(cores, 1)
+            kept[name] = sorted(r.doc_id for r in left.collect())
+        finally:
+            spark.conf.unset(cores)
+    assert sorted(i % 300 for i in kept["near duplicates"] if i < 600) == list(range(240))
+    assert kept["benchmark decontamination"] == [d[0] for d in docs if d[0] < 600]
