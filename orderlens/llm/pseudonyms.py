@@ -23,9 +23,27 @@ _ROUNDS = 10
 _DIGITS, _LETTERS = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 _FIRST_DAY, _DAYS = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal() - date(1900, 1, 1).toordinal()
 
+#: Countries by the length of their account numbers (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Numbers of their country's length, so that no following word is taken along; else any length."""
+    known = [
+        rf"(?:{'|'.join(names.split())})\d{{2}}(?:[ ]?[A-Z0-9]{{4}}){{{length // 4 - 1}}}" + (rf"[ ]?[A-Z0-9]{{{length % 4}}}" if length % 4 else "")
+        for length, names in _IBAN_COUNTRIES.items()
+    ]
+    return rf"\b(?=[A-Z]{{2}}\d{{2}})(?:{'|'.join(known)}|[A-Z]{{2}}\d{{2}}(?:[ ]?[A-Z0-9]{{4}}){{2,7}}(?:[ ]?[A-Z0-9]{{1,3}})?)\b"
+
+
 _PATTERN = re.compile(
     r"""(?P<email>(?<![\w.+-])[\w.+-]+(?=@[\w-]+(?:\.[\w-]+)+))
-    |(?P<iban>\b[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b)
+    |(?P<iban>""" + _iban_pattern() + r""")
     |(?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))
     |(?P<card>(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\5\d{4}\5\d{4}|\d{4}([ -])\d{6}\6\d{5})(?!\d))
     |(?P<ssn>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))

@@ -29,6 +29,16 @@ def test_format_and_way_back(value):
     assert Pseudonyms("other").replace(text)[0] != new
 
 
+@pytest.mark.parametrize("value", ["AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "DE89 3704 0044 0532 0130 00"])
+@pytest.mark.parametrize("after", [" BIC GIBAATWW", " EUR 500", " A", " 2001-02-28"])
+def test_account_number_before_a_capital_word(value, after):
+    pseudonyms = Pseudonyms("key")
+    new, n = pseudonyms.replace(value + after)
+    assert n == 1 + ("-" in after) and value not in new and new[:2] == value[:2]
+    assert "-" in after or new.endswith(after)
+    assert pseudonyms.restore(new) == value + after
+
+
 def test_equal_values_are_linked_across_formats():
     replace = lambda text: re.sub(r"\D", "", Pseudonyms("key").replace(text)[0])
     assert replace("4111111111111111") == replace("4111 1111 1111 1111")
