@@ -1,8 +1,9 @@
 """Finds the licence of every file: by a notice in the file, or from the nearest licence file above it.
 
-Each line of a file is compared with short licence notices by the cosine of their TF-IDF vectors. The
-weights come from counts over all files. A line can only reach the least cosine if it has one of the few
-telling words of a notice (the others together weigh too little), so only such lines are scored.
+Each line of a file, and each sentence of a line, is compared with short licence notices by the cosine of their
+TF-IDF vectors. The weight of every word comes from counts over all files. A line can only reach the least cosine
+if it has one of the few telling words of a notice (the others together weigh too little), so only such lines are
+scored, and equal ones once.
 
 A licence file gives its licence to its folder. Files without a notice of their own inherit from the nearest
 folder above them that has one: the distinct folders are joined with all their ancestors, not the files.
@@ -36,13 +37,9 @@ def _words(text: str) -> list[str]:
     return sorted({w for w in re.split(r"[\W_]+", text.lower()) if w})
 
 
-def _word_weights(files: DataFrame, words: list[str]) -> tuple[dict[str, float], float]:
-    """IDF of each word over all files, and that of a word in no file."""
-    own = F.array_distinct(F.split(F.lower("text"), _NOT_WORD))
-    used = files.select(F.explode(F.array_intersect(own, F.array(*map(F.lit, words)))).alias("word"))
-    counts = {row["word"]: row["count"] for row in used.groupBy("word").count().collect()}
-    total = files.count()
-    return {w: math.log((1 + total) / (1 + counts.get(w, 0))) + 1 for w in words}, math.log(1 + total) + 1
+def _file_counts(files: DataFrame) -> DataFrame:
+    """In how many files each word is."""
+    return files.select(F.explode(F.array_distinct(F.split(F.lower("text"), _NOT_WORD))).alias("word")).groupBy("word").count().checkpoint()
 
 
 def _telling(notices: dict[str, list[str]], idf: dict[str, float], least: float) -> list[str]:
@@ -57,14 +54,17 @@ def _telling(notices: dict[str, list[str]], idf: dict[str, float], least: float)
     return sorted(out)
 
 
-def _cosines(words: Column, notices: dict[str, list[str]], idf: dict[str, float], unseen: float) -> Column:
-    """The best notice for a line's distinct words, as a struct of score and licence."""
+def _best_notice(words: Column, notices: dict[str, list[str]], idf: dict[str, float], others: Column) -> Column:
+    """The best notice for a line's distinct words, as a struct of score and licence.
+
+    ``others`` is the sum of the squared weights of the words that are in no notice.
+    """
     square = F.from_json(F.lit("{" + ",".join(f'"{w}":{v * v}' for w, v in idf.items()) + "}"), "map<string,double>")
 
     def weight(some: Column) -> Column:
-        return F.aggregate(some, F.lit(0.0), lambda done, w: done + F.coalesce(square[w], F.lit(unseen**2)))
+        return F.aggregate(some, F.lit(0.0), lambda done, w: done + F.coalesce(square[w], F.lit(0.0)))
 
-    length = F.sqrt(weight(words))
+    length = F.sqrt(weight(words) + others)
     scores = [
         F.struct((weight(F.array_intersect(words, F.array(*map(F.lit, own)))) / length / math.sqrt(sum(idf[w] ** 2 for w in own))).alias("score"), F.lit(name).alias("licence"))
         for name, own in notices.items()
@@ -84,14 +84,30 @@ def scan_licences(files: DataFrame, notices: dict[str, str] = NOTICES, least: fl
     """
     files = files.select(F.col("path").cast("string").alias("path"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     by_name = {name: _words(text) for name, text in notices.items()}
-    idf, unseen = _word_weights(files, sorted({w for own in by_name.values() for w in own}))
+    known = sorted({w for own in by_name.values() for w in own})
+    total, counts = files.count(), _file_counts(files)
+    used = {row["word"]: row["count"] for row in counts.where(F.col("word").isin(known)).collect()}
+    idf = {w: math.log((1 + total) / (1 + used.get(w, 0))) + 1 for w in known}
     telling = "|".join(map(re.escape, _telling(by_name, idf, least)))
-    lines = F.filter(F.split("text", r"[\r\n]+"), lambda line: line.rlike(rf"(?iu)(?<![\p{{L}}\p{{N}}])({telling})(?![\p{{L}}\p{{N}}])"))
-    words = F.transform(lines, lambda line: F.array_remove(F.array_distinct(F.split(F.lower(line), _NOT_WORD)), ""))
-    best = F.array_max(F.transform(words, lambda own: _cosines(own, by_name, idf, unseen)))
-    own = files.select("path", F.regexp_replace("path", r"/?[^/]*$", "").alias("folder"), best.alias("best"))
-    found = F.col("best.score") >= least
-    own = own.select("path", "folder", F.when(found, F.col("best.licence")).alias("own"), F.when(found, F.col("best.score")).alias("score")).checkpoint()
+
+    def with_telling(parts: Column) -> Column:
+        return F.filter(parts, lambda part: part.rlike(rf"(?iu)(?<![\p{{L}}\p{{N}}])({telling})(?![\p{{L}}\p{{N}}])"))
+
+    lines = with_telling(F.split("text", r"[\r\n]+"))
+    parts = F.concat(lines, with_telling(F.flatten(F.transform(lines, lambda line: F.split(line, r"(?<=[.!?;])\s+")))))
+    words = F.array_distinct(F.transform(parts, lambda part: F.array_sort(F.array_remove(F.array_distinct(F.split(F.lower(part), _NOT_WORD)), ""))))
+    notice_words = F.array(*map(F.lit, known))
+    # No word weighs less than 1, so lines that miss the least cosine even at that weight are left out.
+    near = F.filter(words, lambda own: _best_notice(own, by_name, idf, F.size(F.array_except(own, notice_words)))["score"] >= least)
+    folder = F.regexp_replace("path", r"/?[^/]*$", "").alias("folder")
+    rows = files.select(F.monotonically_increasing_id().alias("row"), "path", folder, near.alias("near")).checkpoint()
+    found = rows.select("row", F.explode("near").alias("words"))
+    lines = found.select("words").distinct()
+    weight = F.log((1 + total) / (1 + F.col("count"))) + 1
+    others = lines.select("words", F.explode(F.array_except("words", notice_words)).alias("word")).join(counts, "word").groupBy("words").agg(F.sum(weight * weight).alias("others"))
+    scored = lines.join(others, "words", "left").select("words", _best_notice(F.col("words"), by_name, idf, F.coalesce("others", F.lit(0.0))).alias("best"))
+    best = found.join(scored.where(F.col("best.score") >= least), "words").groupBy("row").agg(F.max("best").alias("best"))
+    own = rows.join(best, "row", "left").select("path", "folder", F.col("best.licence").alias("own"), "best.score").checkpoint()
     name = F.lower(F.regexp_extract("path", r"([^/.]*)[^/]*$", 1))
     licensed = own.where(name.isin(*LICENCE_FILES) & F.col("own").isNotNull()).groupBy(F.col("folder").alias("above")).agg(F.max("own").alias("given"))
     steps = F.split("folder", "/")

@@ -26,3 +26,11 @@ def test_licence_at_the_root_and_empty_table(spark):
     files = spark.createDataFrame([("COPYING", MIT), ("a/b", "x"), ("c", "y")], "path string, text string")
     assert {(r.path, r.licence, r.licence_folder) for r in scan_licences(files).collect()} == {("COPYING", "MIT", None), ("a/b", "MIT", ""), ("c", "MIT", "")}
     assert scan_licences(files.limit(0)).count() == 0
+
+
+def test_notices_with_other_words(spark):
+    """Common words around a notice weigh little, and a copyright holder's name is in a sentence of its own."""
+    found = {"a": "This project is released under the MIT License.", "b": "Copyright 2021 Jane Doe. Released under the MIT License.", "c": "This article is licensed under CC BY 4.0.", "d": "This is a project and an article released under the MIT License"}
+    files = [*found.items(), *[(f"n/{i}", "this is a project and an article") for i in range(2_000)]]
+    got = {r.path: r.licence for r in scan_licences(spark.createDataFrame(files, "path string, text string")).where("licence is not null").collect()}
+    assert got == {"a": "MIT", "b": "MIT", "c": "CC-BY-4.0", "d": "MIT"}
