@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
-from orderlens.llm.words import NOT_BLANK, Words, split_words, text_column
+from orderlens.llm.words import NOT_BLANK, Words, mix, split_words, text_column
 
 #: First bit and length of each segment.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
@@ -113,9 +113,12 @@ def _fingerprints(part: Words, shingle: int) -> np.ndarray:
     return np.packbits(votes * 2 > n[:, None], axis=1, bitorder="little").view("<u8")[:, 0]
 
 
-def _forest(group: np.ndarray, most: int) -> list[tuple[int, int]]:
-    """Links that connect all fingerprints of a group which steps of at most ``most`` bits connect."""
-    links, rest = [], group
+def _forest(group: np.ndarray, most: int) -> np.ndarray:
+    """Links (one row each) that connect all fingerprints of a group which steps of at most ``most`` bits connect.
+
+    The fingerprints must be unsigned: for signed numbers numpy counts the bits of the absolute value.
+    """
+    links, rest = [np.zeros((0, 2), np.uint64)], group
     while len(rest) > 1:
         reached, rest = [rest[0]], rest[1:]
         while reached and len(rest):
@@ -123,44 +126,105 @@ def _forest(group: np.ndarray, most: int) -> list[tuple[int, int]]:
             close = np.bitwise_count(rest ^ here) <= most
             found, rest = rest[close], rest[~close]
             reached.extend(found)
-            links.extend((int(here), int(x)) for x in found)
-    return links
+            links.append(np.stack([np.full(len(found), here), found], axis=1))
+    return np.concatenate(links)
 
 
-def _linked(keyed: DataFrame, most: int) -> DataFrame:
-    """Links among fingerprints with equal keys; the rows come sorted by key."""
+def _compare(sorted_rows: DataFrame, most: int, largest: int | None = None) -> DataFrame:
+    """Links among fingerprints with equal keys; the rows come sorted by key.
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, values = np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-        def links(key: np.ndarray, value: np.ndarray) -> pa.RecordBatch:
-            first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-            size = np.diff(np.append(first, len(key)))
-            pairs = first[size == 2]
-            pairs = pairs[np.bitwise_count(value[pairs] ^ value[pairs + 1]) <= most]
-            a, b = [value[pairs]], [value[pairs + 1]]
-            for at, n in zip(first[size > 2], size[size > 2], strict=True):
-                if more := _forest(value[at : at + n], most):
-                    x, y = np.array(more).T
-                    a.append(x)
-                    b.append(y)
-            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+    Groups of more than ``largest`` fingerprints are not compared but returned row by row, with their key.
+    """
+
+    def links(key: np.ndarray, value: np.ndarray) -> Iterator[pa.RecordBatch]:
+        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        size = np.diff(np.append(first, len(key)))
+        pairs = first[size == 2]
+        pairs = np.stack([value[pairs], value[pairs + 1]], axis=1)
+        found = [pairs[np.bitwise_count(pairs[:, 0] ^ pairs[:, 1]) <= most]]
+        for at, n in zip(first[size > 2], size[size > 2], strict=True):
+            if largest is None or n <= largest:
+                found.append(_forest(value[at : at + n], most))
+            else:
+                yield crowded_rows(key[at : at + n], value[at : at + n])
+        a, b = np.concatenate(found).T
+        yield link_rows(a, b)
+
+    def link_rows(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+        ends = [pa.array(np.ascontiguousarray(end).view(np.int64)) for end in (a, b)]
+        return pa.RecordBatch.from_arrays([*ends, pa.nulls(len(a), pa.int64())], ["a", "b", "key"])
+
+    def crowded_rows(key: np.ndarray, value: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.nulls(len(key), pa.int64()), pa.array(key)], ["a", "b", "key"])
 
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, values, crowded = np.zeros(0, np.int64), np.zeros(0, np.uint64), None
         for batch in batches:
-            if batch.num_rows:
-                keys = np.concatenate([keys, batch["key"].to_numpy()])
-                values = np.concatenate([values, batch["fingerprint"].to_numpy()])
-                whole = int(np.searchsorted(keys, keys[-1]))
-                if whole:
-                    yield links(keys[:whole], values[:whole])
-                    keys, values = keys[whole:], values[whole:]
+            if not batch.num_rows:
+                continue
+            key, value = batch["key"].to_numpy(), batch["fingerprint"].to_numpy().view(np.uint64)
+            if crowded is not None:
+                more = int(np.searchsorted(key, crowded, "right"))
+                yield crowded_rows(key[:more], value[:more])
+                key, value = key[more:], value[more:]
+                if not len(key):
+                    continue
+                crowded = None
+            keys, values = np.concatenate([keys, key]), np.concatenate([values, value])
+            whole = int(np.searchsorted(keys, keys[-1]))
+            if whole:
+                yield from links(keys[:whole], values[:whole])
+                keys, values = keys[whole:], values[whole:]
+            if largest is not None and len(keys) > largest:
+                crowded = keys[0]
+                yield crowded_rows(keys, values)
+                keys, values = keys[:0], values[:0]
         if len(keys):
-            yield links(keys, values)
+            yield from links(keys, values)
+
+    return sorted_rows.mapInArrow(link, "a long, b long, key long")
+
+
+def _narrower(keys: np.ndarray, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Four narrower keys for each row of a crowded group, and the position of the row that has each.
+
+    Each key adds one half of one of two segments that the group's key doesn't hold as they are. At most three bits
+    differ there, so at least one of the four halves is equal.
+    """
+    same = np.array([*(pair[0] for pair in permutations(range(3), 2)), 2])[keys >> 40]
+    out = []
+    for segment, (at, size) in enumerate(SEGMENTS):
+        row = np.flatnonzero(same != segment)
+        for half, (start, length) in enumerate(((at, size // 2), (at + size // 2, size - size // 2))):
+            part = (fingerprints[row] >> np.uint64(start)) & np.uint64((1 << length) - 1)
+            name = np.uint64(2 * segment + half) << np.uint64(32)
+            out.append((mix(mix(keys[row].view(np.uint64)) ^ part ^ name).view(np.int64), row))
+    return np.concatenate([k for k, _ in out]), np.concatenate([r for _, r in out])
+
+
+def _linked(keyed: DataFrame, most: int, largest: int) -> DataFrame:
+    """Links (a, b) that connect all fingerprints of ``keyed`` (key, fingerprint) with equal keys and close bits.
+
+    A key that more than ``largest`` fingerprints share is split into narrower ones, which other tasks can take.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch["a"].to_numpy()
+            keys, row = _narrower(batch["key"].to_numpy(), values.view(np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(values[row])], ["key", "fingerprint"])
 
-    return keyed.mapInArrow(link, "a long, b long")
+    found = _compare(keyed.repartition("key").sortWithinPartitions("key"), most, largest).checkpoint()
+    links, crowded = found.where("key is null").select("a", "b"), found.where("key is not null")
+    if crowded.isEmpty():
+        return links
+    narrow = crowded.select("key", "a").mapInArrow(split, "key long, fingerprint long")
+    return links.unionByName(_compare(narrow.repartition("key").sortWithinPartitions("key"), most).select("a", "b"))
 
 
-def near_duplicates(documents: DataFrame, shingle: int = 3, most_bits: int = MOST_BITS, key: str = "doc_id") -> DataFrame:
+def near_duplicates(
+    documents: DataFrame, shingle: int = 3, most_bits: int = MOST_BITS, key: str = "doc_id", largest_group: int = 2_000
+) -> DataFrame:
     """The group of near-duplicates of each row of ``documents``, which needs ``text`` and the integer column ``key``.
 
     Texts are lower-cased (A-Z) and cut into words at blanks and into shingles of ``shingle`` words, repeats
@@ -169,7 +233,8 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, most_bits: int = MOS
 
     Returns key, fingerprint (long) and component (the smallest key of the group). Null and blank texts
     have fingerprint zero and are linked like any other. Repeated rows are in one group. A null key
-    counts for a group only if all its keys are null. Other columns are not used.
+    counts for a group only if all its keys are null. Other columns are not used. More than ``largest_group``
+    different fingerprints with one key are spread over several tasks; this never changes the result.
     """
     if not 0 <= most_bits <= MOST_BITS:
         raise ValueError(f"most_bits must be from 0 to {MOST_BITS}")
@@ -190,7 +255,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, most_bits: int = MOS
     rows = texts.mapInArrow(fingerprint, "key long, fingerprint long").checkpoint()
     distinct = rows.groupBy("fingerprint").agg(F.min("key").alias("least"))
     keyed = distinct.select("fingerprint").mapInArrow(spread, "key long, fingerprint long")
-    edges = _linked(keyed.repartition("key").sortWithinPartitions("key"), most_bits)
+    edges = _linked(keyed, most_bits, largest_group)
     labels = connected_components(edges)
     grouped = distinct.join(labels, distinct["fingerprint"] == labels["node"], "left").select(
         "fingerprint", "least", F.coalesce("component", "fingerprint").alias("root")

@@ -10,7 +10,7 @@ import pytest
 import xxhash
 
 from orderlens.llm.components import connected_components
-from orderlens.llm.simhash import fingerprint_keys, near_duplicates
+from orderlens.llm.simhash import _linked, fingerprint_keys, near_duplicates
 
 
 def plain_fingerprint(text: str | None, k: int) -> int:
@@ -69,6 +69,29 @@ def test_groups_match_all_pairs(spark):
     assert sorted((r.doc_id, r.fingerprint % (1 << 64), r.component) for r in got.collect()) == want
 
 
+@pytest.mark.parametrize("largest", [2, 2_000])
+def test_links_of_every_bit(spark, largest):
+    """Chains and clusters of fingerprints that differ in up to three bits, the highest one included."""
+    draw = random.Random(7)
+    prints = {0, 1 << 63}
+    for _ in range(60):
+        base = draw.getrandbits(64)
+        prints.add(base)
+        for _ in range(draw.randrange(4)):
+            base ^= (1 << 63) | sum(1 << b for b in draw.sample(range(63), draw.randrange(3)))
+            prints.add(base)
+    prints |= {(1 << 62) | (i << 7) for i in range(40)}
+    prints = sorted(prints)
+    keys, row = fingerprint_keys(np.array(prints, np.uint64))
+    signed = np.array(prints, np.uint64).view(np.int64)
+    keyed = spark.createDataFrame([(int(k), int(signed[r])) for k, r in zip(keys, row, strict=True)], "key long, fingerprint long")
+    links = [(r.a % (1 << 64), r.b % (1 << 64)) for r in _linked(keyed, 3, largest).collect()]
+    close = [(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 3]
+    assert all((a ^ b).bit_count() <= 3 for a, b in links)
+    assert any(a ^ b > 1 << 63 for a, b in close)
+    assert roots(prints, links) == roots(prints, close)
+
+
 def test_empty_table_and_bounds(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(empty).count() == 0
