@@ -8,7 +8,9 @@ and its raw text in ``corrupt_line``.
 
 Line numbers are computed without moving a file into one task: files are read as text splits,
 rows are numbered within each split, and each split's offset is the number of lines in the
-earlier splits of the same file (one small row per split).
+earlier splits of the same file (one small row per split). How files are split depends on the
+cores at hand, so the lines are stored with their numbers before the offsets are worked out:
+executors that come or go during the read change nothing.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.joins import broadcast_if_small
+from orderlens.plans.workspace import stored
 from orderlens.schema import EXTRACT_FIELD_NAMES
 
 # Bits of ``monotonically_increasing_id`` that hold the row's index within its partition.
@@ -42,8 +45,11 @@ def _fields_ddl() -> str:
 
 
 def numbered_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
-    """Every text line of the files: source_file, line_number (1-based within its file), line."""
-    raw = (
+    """Every text line of the files: source_file, line_number (1-based within its file), line.
+
+    Reads the files once, at the call, into a new folder under the session's checkpoint folder.
+    """
+    raw = stored(
         spark.read.option("lineSep", "\n")
         .text(paths)
         .select(
@@ -52,7 +58,8 @@ def numbered_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame
             F.col("_metadata.file_block_start").alias("_block_start"),
             F.monotonically_increasing_id().alias("_row_id"),
         )
-        .withColumn("_split", F.shiftright("_row_id", _ROW_INDEX_BITS))
+        .withColumn("_split", F.shiftright("_row_id", _ROW_INDEX_BITS)),
+        "lines",
     )
     splits = raw.groupBy("source_file", "_split").agg(
         F.min("_block_start").alias("_start"), F.min("_row_id").alias("_first"), F.count(F.lit(1)).alias("_rows")

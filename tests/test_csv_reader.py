@@ -66,3 +66,19 @@ def test_line_numbers_across_many_splits(spark, scratch):
         assert numbered.filter(F.col("source_file").endswith("small.csv")).count() == 2
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+def test_no_line_is_lost_when_cores_come_or_go(spark, scratch):
+    """Files are dealt over 12 cores when the lines are numbered and over others when they are read."""
+    for name in range(12):
+        write(scratch, f"{name}.csv", [HEADER] + [GOOD.replace("A01", f"{name}-{i}") for i in range(2, 52)])
+    cores = "spark.sql.leafNodeDefaultParallelism"
+    try:
+        spark.conf.set(cores, 12)
+        read = read_extract_files(spark, scratch)
+        for now in (1, 5, 12):
+            spark.conf.set(cores, now)
+            got = [(r.order_number.split("-"), r.line_number) for r in read.collect()]
+            assert len(got) == 600 and all(int(number[1]) == line for number, line in got)
+    finally:
+        spark.conf.unset(cores)
