@@ -108,7 +108,8 @@ def write_date_layout(orders: DataFrame, path: str, files_per_year: int | None =
 
     Rows are range-partitioned on ``order_date`` and then the order number, which spreads a busy
     day over several tasks, sorted within each task, and written under one ``order_year=``
-    folder per year. Reads filtered on the year skip whole folders; reads filtered on the date
+    folder per year. The year leads the sort: the writer needs its rows by folder and would otherwise
+    sort them again, which loses the order of the dates as soon as that sort spills. Reads filtered on the year skip whole folders; reads filtered on the date
     skip row groups by their min/max statistics; reads filtered on a customer, product, region
     or warehouse skip row groups by their bloom filters. Returns the table read back, 14 columns.
     """
@@ -118,7 +119,7 @@ def write_date_layout(orders: DataFrame, path: str, files_per_year: int | None =
         orders.select(*ORDER_COLUMNS)
         .withColumn("order_year", F.year("order_date"))
         .repartitionByRange(tasks, "order_date", "order_number")
-        .sortWithinPartitions("order_date")
+        .sortWithinPartitions("order_year", "order_date")
         .write.mode("overwrite")
         .partitionBy("order_year")
     )

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -178,3 +179,20 @@ def test_layout_splits_a_busy_day(spark, scratch):
     stored = write_date_layout(orders, f"{scratch}/layout", files_per_year=4)
     assert stored.count() == 400
     assert len(os.listdir(f"{scratch}/layout/order_year=2021")) > 2 * 2
+
+
+def test_layout_keeps_date_order_when_sorts_spill(spark, scratch, data_root):
+    """Every sort of the write is made to spill, as it would with files larger than the memory of a task."""
+    settings = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().conf()
+    limit = "spark.shuffle.spill.numElementsForceSpillThreshold"
+    orders = spark.read.parquet(f"{data_root}/sf0.01/order_book.parquet")
+    settings.set(limit, "500")
+    try:
+        stored = write_date_layout(orders, f"{scratch}/layout", files_per_year=3)
+    finally:
+        settings.remove(limit)
+    files = stored.inputFiles()
+    assert len(files) >= 4 and stored.count() == orders.count()
+    for path in files:
+        dates = pq.read_table(path.removeprefix("file://"), columns=["order_date"])["order_date"].to_pylist()
+        assert dates == sorted(dates)
