@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 from orderlens.operators import deliveries, validate
 from orderlens.operators.batches import batch_completeness, late_lines_by_file, rejection_summary
 from orderlens.operators.dedupe import first_line_per_order, first_valid_line_per_order, resent_order_changes
-from orderlens.plans.load import load_latest_deliveries, load_order_extract, merge_new_orders, stage_lines, staged_valid, write_quarantine
+from orderlens.plans.load import (
+    load_latest_deliveries,
+    load_order_extract,
+    merge_new_orders,
+    quarantine_lines,
+    stage_lines,
+    staged_valid,
+    write_quarantine,
+)
 from orderlens.plans.resume import BatchLoader, Feed, load_in_turns
 from orderlens.plans.storage import OrderTable, part_name, replace_table, write_date_layout
 from orderlens.plans.load import stamp
@@ -51,9 +59,7 @@ def validated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every invalid line with its reasons, written to a quarantine folder and read back."""
-    run = new_run_folder(spark, "quarantine")
-    staged = stage_lines(read_extract_lines(spark, tables_dir), f"{run}/stage")
-    return write_quarantine(staged, f"{run}/quarantine")
+    return quarantine_lines(read_extract_lines(spark, tables_dir), f"{new_run_folder(spark, 'quarantine')}/quarantine")
 
 
 def unique_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

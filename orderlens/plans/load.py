@@ -51,6 +51,18 @@ def write_quarantine(staged: DataFrame, quarantine_path: str) -> DataFrame:
     return staged.sparkSession.read.schema(rejected.schema).parquet(quarantine_path)
 
 
+def quarantine_lines(lines: DataFrame, quarantine_path: str) -> DataFrame:
+    """Type every line once, write only the invalid ones with their reasons and return them read back.
+
+    The task number in the condition keeps the filter above the typing; below it, every line would be typed for
+    the filter first, before the lines are spread over all cores.
+    """
+    typed = typed_lines(lines).withColumn("_task", F.spark_partition_id())
+    rejected = rejected_lines(typed.filter(~is_valid() & (F.col("_task") >= 0)))
+    rejected.write.mode("overwrite").parquet(quarantine_path)
+    return lines.sparkSession.read.schema(rejected.schema).parquet(quarantine_path)
+
+
 def stamp(rows: DataFrame, at: dt.datetime) -> DataFrame:
     """Set ``created_at`` to one load time for every row of the run."""
     return rows.withColumn("created_at", F.lit(at).cast(TimestampNTZType()))
