@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.decontamination import find_benchmark_passages
 from orderlens.llm.exact_dedup import exact_duplicates
+from orderlens.llm.fill_middle import move_middles, restore_texts
 from orderlens.llm.mixing import mix_sources
 from orderlens.llm.ngram_model import score_texts
+from orderlens.llm.periodic_runs import collapse_runs
 from orderlens.llm.pseudonyms import pseudonymise
 from orderlens.llm.sharding import place_in_shards
 from orderlens.llm.simhash import near_duplicates
@@ -97,6 +99,41 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return place_in_shards(read_table(spark, folder, "documents"), SHARDS).select("doc_id", "slot", "shard")
 
 
+def moved_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document was cut and reordered to train a model to fill gaps, with hashes of the new and the restored text."""
+    restored = restore_texts(move_middles(read_table(spark, folder, "documents")))
+    return restored.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.col("moved").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(F.col("restored").cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Per document its repeating runs: how many, the one with the most periods, and hashes of all and of the collapsed text."""
+    more_periods = "b.length * a.period - a.length * b.period"
+    top = F.expr(
+        f"array_sort(runs, (a, b) -> cast(sign(if({more_periods} <> 0, {more_periods}, "
+        "if(a.start <> b.start, a.start - b.start, a.period - b.period))) as int))"
+    )
+    found = collapse_runs(documents).withColumn("top", F.try_element_at(top, F.lit(1)))
+    lines = "array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')"
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.start",
+        "top.length",
+        "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.expr(lines).cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
 #: Session setting with the secret key of the pseudonyms.
 PSEUDONYM_KEY = "spark.orderlens.pseudonymKey"
 

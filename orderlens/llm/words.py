@@ -45,7 +45,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 class Words:
     """The words of some consecutive texts.
 
-    ``data`` holds the lower-cased bytes; word i is ``data[starts[i]:ends[i]]``; the words of text r
+    ``data`` holds the bytes, lower-cased by default; word i is ``data[starts[i]:ends[i]]``; the words of text r
     are ``rows[r]`` to ``rows[r + 1]``; ``first`` is the index of the first text in its batch.
     """
 
@@ -103,14 +103,18 @@ def text_column(batch: pa.RecordBatch, name: str) -> pa.Array:
     return batch.column(name).cast(pa.large_string()).fill_null("")
 
 
-def split_words(texts: pa.Array, kept: np.ndarray) -> Iterator[Words]:
-    """The words of each text of a ``text_column``; a word is a longest run of bytes that ``kept`` marks."""
+def split_words(texts: pa.Array, kept: np.ndarray, lower: bool = True) -> Iterator[Words]:
+    """The words of each text of a ``text_column``; a word is a longest run of bytes that ``kept`` marks.
+
+    Without ``lower``, ``data`` holds the bytes as they are.
+    """
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
-        part, bounds = _LOWER[data[offsets[first] : offsets[last]]], offsets[first : last + 1] - offsets[first]
+        part, bounds = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+        part = _LOWER[part] if lower else part
         inside = np.zeros(len(part) + 2, bool)
         inside[1:-1] = kept[part]
         opens, closes = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
