@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.decontamination import find_benchmark_passages
 from orderlens.llm.exact_dedup import exact_duplicates
 from orderlens.llm.fill_middle import move_middles, restore_texts
+from orderlens.llm.language_net import fit_languages, predict_languages
 from orderlens.llm.mixing import mix_sources
 from orderlens.llm.ngram_model import score_texts
 from orderlens.llm.periodic_runs import collapse_runs
@@ -99,6 +100,17 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return place_in_shards(read_table(spark, folder, "documents"), SHARDS).select("doc_id", "slot", "shard")
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document by its text, learned from two thirds of the documents.
+
+    A document is held out of the learning if the CRC-32 of its id, as text, leaves 1 when divided by 3.
+    """
+    documents = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    found = predict_languages(documents, fit_languages(documents.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def moved_middles(spark: SparkSession, folder: str) -> DataFrame:
     """How every document was cut and reordered to train a model to fill gaps, with hashes of the new and the restored text."""
     restored = restore_texts(move_middles(read_table(spark, folder, "documents")))
