@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import deliveries, validate
 from orderlens.operators.batches import batch_completeness, late_lines_by_file, rejection_summary
 from orderlens.operators.dedupe import first_line_per_order, first_valid_line_per_order, resent_order_changes
+from orderlens.operators.mistyped import mistyped_order_numbers
 from orderlens.plans.load import (
     load_latest_deliveries,
     load_order_extract,
@@ -146,6 +147,11 @@ def resent_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resent_order_changes(typed, read_orders(spark, tables_dir))
 
 
+def mistyped_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered order numbers that are one typing slip away from a stored order of the same customer."""
+    return mistyped_order_numbers(read_extract_lines(spark, tables_dir), read_orders(spark, tables_dir))
+
+
 def incremental_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly summary of the stored table, then refreshed for the orders one merge adds."""
     run = new_run_folder(spark, "summary")

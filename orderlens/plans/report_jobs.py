@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import checks, forecast, pricing, reports
+from orderlens.operators import backlog, bought_together, checks, customers, forecast, level_shifts, pricing, reports
 from orderlens.operators.enrich import sales_view, view_fields
+from orderlens.plans.customer_days import add_customer_days, customers_of_periods
+from orderlens.plans.storage import part_name
 from orderlens.plans.suite import run_analysis_suite
 from orderlens.plans.workspace import new_run_folder
 from orderlens.schema import RATE_TABLE
@@ -249,6 +251,32 @@ def demand_forecast(spark, tables_dir, months=6):
     return forecast.forecast_units(units, history, after - months, months)
 
 
+def products_bought_together(spark, tables_dir):
+    return bought_together.products_bought_together(orders_view(spark, tables_dir))
+
+
+def open_orders_by_day(spark, tables_dir):
+    return backlog.open_orders_by_day(orders_view(spark, tables_dir))
+
+
+def buying_episodes(spark, tables_dir):
+    return customers.buying_episodes(orders_view(spark, tables_dir))
+
+
+def time_to_next_order(spark, tables_dir):
+    return customers.time_to_next_order(orders_view(spark, tables_dir))
+
+
+def revenue_level_shifts(spark, tables_dir):
+    return level_shifts.revenue_level_shifts(orders_view(spark, tables_dir))
+
+
+def period_customer_counts(spark, tables_dir):
+    """Stores a summary of each day's customers in a new run folder and counts all periods of months from these."""
+    run = new_run_folder(spark, "customers")
+    return customers_of_periods(add_customer_days(read_orders(spark, tables_dir), f"{run}/customer_days", part_name(run, 1)))
+
+
 # The enriched view and its derived fields, one row per stored order.
 
 def enriched_view(spark, tables_dir):
