@@ -58,7 +58,8 @@ def test_episodes_at_the_limit(spark):
 def test_pairs_with_heavy_buyers(spark, heavy):
     """Against all pairs of each customer; some customers buy nearly everything all the time."""
     draw = random.Random(heavy)
-    rows = [(c, draw.randint(1, 25), draw.randint(0, 200)) for c in range(60) for _ in range(12)]
+    liked = lambda c: draw.randint(1, 25) if draw.random() < 0.2 else c % 5 * 5 + draw.randint(1, 5)
+    rows = [(c, liked(c), draw.randint(0, 200)) for c in range(60) for _ in range(12)]
     rows += [(100 + c, draw.randint(1, 25), draw.randint(0, 200)) for c in range(heavy) for _ in range(500)]
     orders = spark.createDataFrame([(c, p, DAY + dt.timedelta(d)) for c, p, d in rows], "customer_id int, product_id int, order_date date")
     of, shared = {}, {}
