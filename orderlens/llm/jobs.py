@@ -150,7 +150,9 @@ def run_digests(documents: DataFrame) -> DataFrame:
 PSEUDONYM_KEY = "spark.orderlens.pseudonymKey"
 
 
-def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its personal data replaced. Without a key in the session's settings, a trial key is used."""
-    documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    return pseudonymise(documents, spark.conf.get(PSEUDONYM_KEY, "trial"))
+def pseudonymised_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced under ``key``, by default the one in the session's settings."""
+    key = key or spark.conf.get(PSEUDONYM_KEY, None)
+    if not key:
+        raise ValueError(f"pseudonyms need a secret key: set {PSEUDONYM_KEY}")
+    return pseudonymise(read_table(spark, folder, "documents").select("doc_id", "text"), key)

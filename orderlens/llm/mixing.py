@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.llm.columns import column, whole_row
 from orderlens.operators.joins import broadcast_if_small
 
 #: Documents that one range of the order holds, about.
@@ -87,21 +88,28 @@ def mix_sources(
     budget. Documents without words cost nothing; null texts have none. A null in a level column is a
     value of its own. Repeated rows are ordered side by side and count each. An empty table gives an empty one.
     """
-    documents = documents.drop("epoch")
     text = F.col("text").cast("string")
-    place = F.xxhash64(F.col(key), F.xxhash64(text))
-    light = documents.select(*levels, place.alias("_place"), word_count(text).cast("long").alias("_tokens"))
+    names = [f"level{i}" for i in range(len(levels))]
+    weights = {name: weights[level] for name, level in zip(names, levels, strict=True) if level in weights}
+    documents = documents.select(
+        whole_row(documents, "epoch"),
+        *[column(level).alias(name) for name, level in zip(names, levels, strict=True)],
+        F.xxhash64(F.col(key), F.xxhash64(text)).alias("_place"),
+        word_count(text).cast("long").alias("_tokens"),
+    )
+    levels = names
+    light = documents.drop("row")
     # Repeated rows share a place in the order; they are taken together or not at all.
     light = light.groupBy(*levels, "_place").agg(F.sum("_tokens").alias("_tokens")).checkpoint()
     leaves = light.groupBy(*levels).agg(F.sum("_tokens").alias("tokens"), F.count(F.lit(1)).alias("docs"))
     plan = _epoch_plan(leaves, leaf_budgets(leaves, levels, weights, total, epochs), levels, epochs).checkpoint()
     plan = broadcast_if_small(plan, 100_000)
     cuts = broadcast_if_small(_first_left_out(_with_leaf(light, plan, levels), levels, seed).checkpoint(), 100_000)
-    chosen = _with_leaf(_with_leaf(documents, plan, levels).withColumn("_place", place), cuts, levels, "left")
+    chosen = _with_leaf(_with_leaf(documents, plan, levels), cuts, levels, "left")
     partial = F.struct(_order(seed).alias("order"), "_place") < F.col("stop")
     times = F.col("whole") + F.coalesce(partial, F.lit(False)).cast("int")
     chosen = chosen.withColumn("_times", times).where("_times > 0")
-    return chosen.select(*[F.col(f"`{c}`") for c in documents.columns], F.explode(F.sequence(F.lit(1), "_times")).alias("epoch"))
+    return chosen.select("row.*", F.explode(F.sequence(F.lit(1), "_times")).alias("epoch"))
 
 
 def _order(seed: int) -> Column:

@@ -23,7 +23,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from orderlens.llm.columns import extended, packed, unpacked
 from orderlens.llm.words import NOT_BLANK, Words, mix, split_words, text_column
 
 #: Codes of the end of a text and of the place before its first word.
@@ -219,8 +221,9 @@ def score_texts(
     unknown. Repeated rows each get their score. Input columns named like a result are left out.
     """
     spark = documents.sparkSession
+    kept_columns = unpacked(documents, "text", "n_tokens", "n_known", "train_tokens", "base_score", "score")
     results = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    docs = documents.select(*[c for c in documents.columns if c not in results]).withColumn("text", F.col("text").cast("string"))
+    docs = packed(documents, *results)
     total = training.agg(F.sum(F.octet_length(F.col("text").cast("string")) + 1)).first()[0] or 1
     blocks, segments = math.ceil(total / block_bytes), max(64, math.ceil(total / segment_bytes))
     built = _build(_count(training.select(F.col("text").cast("string").alias("text")), segments, blocks), blocks, base).checkpoint()
@@ -229,7 +232,7 @@ def score_texts(
         docs = docs.withColumn("_code", F.xxhash64("text"))
     kept = [f for f in docs.schema if f.name != "text"]
     names = [f.name for f in kept]
-    kinds = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in kept], "n_tokens long, n_known long, base_score double, score double"])
+    kinds = extended(StructType(kept), "n_tokens long, n_known long, base_score double, score double")
 
     def scored(block: int) -> DataFrame:
         shared = spark.sparkContext.broadcast(_Counts(built.where(F.col("block") == block), segments, base, n_all))
@@ -259,7 +262,7 @@ def score_texts(
         return docs.mapInArrow(score, kinds)
 
     if blocks == 1:
-        return scored(0).withColumn("train_tokens", F.lit(n_all))
+        return scored(0).select(*kept_columns, F.lit(n_all).alias("train_tokens"), *[c for c in results if c != "train_tokens"])
     whole = scored(0)
     for block in range(1, blocks):
         whole = whole.unionByName(scored(block))
@@ -269,6 +272,5 @@ def score_texts(
         whole.groupBy(*names)
         .agg(*sums, copies.cast("int").alias("_copies"))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .withColumn("train_tokens", F.lit(n_all))
-        .drop("_code", "_copy", "_copies")
+        .select(*kept_columns, F.lit(n_all).alias("train_tokens"), *[c for c in results if c != "train_tokens"])
     )

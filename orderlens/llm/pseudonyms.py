@@ -5,6 +5,10 @@ number below the count of valid values of its format. A keyed Feistel network pe
 the result is written back in the format of the original. So a pseudonym passes the same checks as a real
 value, equal values get equal pseudonyms in all documents without any table of them, different values
 never share one, and whoever has the key can restore the text.
+
+A day has one pseudonym, however it is written. That is written in the order and with the separators of the original,
+but year first if it was month first and the new day is no greater than 12, since that would read as
+day first. A restored date is the same day; leading zeros may differ from the original if none of its fields shows them.
 """
 
 from __future__ import annotations
@@ -17,7 +21,8 @@ from math import isqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from orderlens.llm.columns import extended, packed, unpacked
 
 _ROUNDS = 10
 _DIGITS, _LETTERS = "0123456789", "abcdefghijklmnopqrstuvwxyz"
@@ -153,24 +158,20 @@ class Pseudonyms:
 
     def _day(self, text: str, way: int) -> str | None:
         sep = next(c for c in text if c not in _DIGITS)
-        a, b, c = text.split(sep)
-        order = "ymd" if len(a) == 4 else "dmy" if int(b) <= 12 else "mdy"
-        fields = dict(zip(order, map(int, (a, b, c)), strict=True))
+        fields = text.split(sep)
+        order = "ymd" if len(fields[0]) == 4 else "dmy" if int(fields[1]) <= 12 else "mdy"
+        own = dict(zip(order, map(int, fields), strict=True))
         try:
-            day = date(fields["y"], fields["m"], fields["d"]).toordinal() - _FIRST_DAY
+            day = date(own["y"], own["m"], own["d"]).toordinal() - _FIRST_DAY
         except ValueError:
             return None
         if not 0 <= day < _DAYS:
             return None
-        padded = len(a) + len(b) + len(c) == 8
-
-        def valid(n: int) -> bool:
-            # The pseudonym must read the same way: month before day only shows in days after the 12th.
-            new = date.fromordinal(n + _FIRST_DAY)
-            return (order != "mdy" or new.day > 12) and (padded or new.day < 10 or new.month < 10)
-
-        new = date.fromordinal(self._permuted(f"day {order == 'mdy'} {padded}", day, _DAYS, way, valid) + _FIRST_DAY)
-        parts = {"y": str(new.year), "m": f"{new.month:02d}" if padded else str(new.month), "d": f"{new.day:02d}" if padded else str(new.day)}
+        new = date.fromordinal(self._permuted("day", day, _DAYS, way) + _FIRST_DAY)
+        if order == "mdy" and new.day <= 12:
+            order = "ymd"
+        width = 2 if all(len(field) > 1 for field in fields) else 1
+        parts = {"y": str(new.year), "m": f"{new.month:0{width}d}", "d": f"{new.day:0{width}d}"}
         return sep.join(parts[x] for x in order)
 
 
@@ -192,7 +193,7 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     Null texts stay null, with nothing replaced. Whole texts are read, and each row is handled alone. An input
     column named n_replaced is left out. Values that fail their check are no personal data and stay.
     """
-    kept = documents.select(*[F.col(f"`{c}`") for c in documents.columns if c != "n_replaced"])
+    kept = packed(documents, "n_replaced")
     pseudonyms, telling = Pseudonyms(key), re.compile("[0-9@]")
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,4 +204,4 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
             columns[at] = pa.array([t for t, _ in done], batch.schema.field(at).type)
             yield pa.RecordBatch.from_arrays([*columns, pa.array([n for _, n in done], pa.int32())], [*batch.schema.names, "n_replaced"])
 
-    return kept.mapInArrow(replace, ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema], "n_replaced int"]))
+    return kept.mapInArrow(replace, extended(kept.schema, "n_replaced int")).select(*unpacked(documents, "n_replaced"), "n_replaced")

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.llm.columns import other_columns
+
 
 def fill_slots(shards: Sequence[str], slots: int) -> list[int]:
     """The index of the shard that owns each slot; ``slots`` must be prime and at least the number of shards."""
@@ -46,10 +48,10 @@ def place_in_shards(documents: DataFrame, shards: Sequence[str], slots: int = 65
     The table of ``slots`` rows is broadcast, and no document is shuffled. Equal keys go to one shard. A row
     without key is placed by its text, so that such rows spread over all shards. An empty table stays empty.
     """
-    documents = documents.drop("slot", "shard")
+    kept = other_columns(documents, "slot", "shard")
     code = F.when(F.col(key).isNull(), F.xxhash64(F.col("text"))).otherwise(F.xxhash64(F.col(key)))
-    placed = documents.withColumn("slot", F.pmod(code, F.lit(slots)).cast("int"))
-    return placed.join(F.broadcast(slot_table(documents.sparkSession, shards, slots)), "slot").select(*documents.columns, "slot", "shard")
+    placed = documents.select(*kept, F.pmod(code, F.lit(slots)).cast("int").alias("slot"))
+    return placed.join(F.broadcast(slot_table(documents.sparkSession, shards, slots)), "slot").select(*kept, "slot", "shard")
 
 
 def write_shards(placed: DataFrame, path: str) -> None:

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.columns import extended, packed, unpacked
 from orderlens.llm.words import ALPHANUMERIC, CodeSet, Words, split_words, text_column
 
 #: Bytes of the prefixes that serve as stems.
@@ -166,7 +167,7 @@ def grade_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
     empty texts use no stem and are clean as far as the thresholds say. Every row is graded alone.
     """
     added = ["toxic_probability", "severity", "grade"]
-    docs = documents.select(*[F.col(f"`{c}`") for c in documents.columns if c not in added])
+    docs = packed(documents, *added)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,5 +180,5 @@ def grade_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
             columns = [pa.array(steps[:, 0]), pa.array(steps.sum(axis=1)), pa.array((steps > 0.5).sum(axis=1).astype(np.int32))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *added])
 
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
-    return docs.mapInArrow(grade, ", ".join([*fields, "toxic_probability double, severity double, grade int"]))
+    graded = docs.mapInArrow(grade, extended(docs.schema, "toxic_probability double, severity double, grade int"))
+    return graded.select(*unpacked(documents, *added), *added)

@@ -4,7 +4,7 @@ Each line of a transcript is in a hidden state: the role that speaks, and whethe
 What is seen of a line are its speaker marker ("User:", "[AI]", "### Question", if any), its length and its
 last character. All probabilities are counts over labelled transcripts, and the Viterbi path gives the
 likeliest states of all lines together, so turns with unknown or missing markers take their role from the
-lines around them.
+lines around them. Blank lines say nothing about the speaker and belong to the turn before them.
 """
 
 from __future__ import annotations
@@ -18,17 +18,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A short name at the start of a line in brackets, after # or *, or before a colon.
-_MARKER = re.compile(r"\s*(?:[#*]+ *([^\W\d_][\w ]{0,19}?) *[#*]*:?(?=\s*$)|[\[<(*]+([^\W\d_][\w ]{0,19}?)[\])>*]+:?|([^\W\d_][\w ]{0,19}?) *:(?=\s|$))\s*")
-_NO_MARKER, _NEW_MARKER = "", "?"
+from orderlens.llm.columns import extended, packed, unpacked
+
+_NAME = r"([^\W\d_][\w ]{0,19}?)"
+#: A line that is only a short name after # or *.
+_HEADING = re.compile(rf"[#*]++ {{0,9}}{_NAME} {{0,9}}[#*]*+:?")
+#: A short name at the start of a line, in brackets or before a colon.
+_MARKER = re.compile(rf"[\[<(*]++{_NAME}[\])>*]++:?|{_NAME} {{0,9}}:(?=\s|$)")
+_NO_MARKER = ""
 #: Seen in a line: its marker, the binary length of its rest, and its kind of ending.
 _FEATURES = ("marker", "length", "ending")
 
 
+def _split(line: str) -> tuple[str, str]:
+    """The marker of a line, in lower case and empty if there is none, and what follows it."""
+    bare = line.strip()
+    if found := _HEADING.fullmatch(bare) or _MARKER.match(bare):
+        return next(g for g in found.groups() if g).lower(), bare[found.end() :].lstrip()
+    return _NO_MARKER, line
+
+
 def _seen(line: str) -> tuple[str, str, str]:
-    found = _MARKER.match(line)
-    marker = next(g for g in found.groups() if g).lower() if found else _NO_MARKER
-    rest = line[found.end() :].rstrip() if found else line.rstrip()
+    marker, rest = _split(line)
+    rest = rest.strip()
     return marker, str(len(rest).bit_length()), "?" if rest.endswith("?") else "." if rest.endswith((".", "!")) else "-"
 
 
@@ -43,7 +55,7 @@ class RoleModel:
     unseen: dict[str, np.ndarray]
 
     def path(self, lines: list[str]) -> np.ndarray:
-        """The likeliest state of each line."""
+        """The likeliest state of each line. The first line opens a turn, and a turn only goes on in its own role."""
         back = np.zeros((len(lines), len(self.first)), np.int8)
         score = self.first
         for i, line in enumerate(lines):
@@ -78,6 +90,8 @@ def fit_roles(labelled: DataFrame, roles: Sequence[str] = ("system", "user", "as
                     continue
                 before = -1
                 for line, label in zip(lines, labels, strict=True):
+                    if not line.strip():
+                        continue
                     state = place[label["role"]] + (not label["opens"])
                     for key in (("step", before, str(state)), *((name, state, value) for name, value in zip(_FEATURES, _seen(line), strict=True))):
                         found[key] = found.get(key, 0) + 1
@@ -99,26 +113,38 @@ def fit_roles(labelled: DataFrame, roles: Sequence[str] = ("system", "user", "as
         else:
             seen[kind].setdefault(value, np.full(n, 0.1))[state] += times
     opening = np.arange(n) % 2 == 0
-    start[~opening] = 1e-9
-    for i in range(n):  # a turn only goes on in its own role
-        steps[i, ~opening & (np.arange(n) // 2 != i // 2)] = 1e-9
+    start[~opening] = 0
+    for i in range(n):
+        steps[i, ~opening & (np.arange(n) // 2 != i // 2)] = 0
     unseen = {name: np.full(n, 0.1) for name in _FEATURES}
     # A marker never seen before opens a turn, far more often than not, whoever speaks.
     unseen["marker"] = np.where(opening, 1.0, 0.01)
+    # Roles that were never seen to open a turn, or to go on, look like the others there.
+    for values in seen.values():
+        for kind in (opening, ~opening):
+            lines = sum(x[kind].sum() for x in values.values())
+            for x in values.values():
+                x[kind] += 2 * x[kind].sum() / lines
+    hint = {"marker": 0.0, "length": 0.05, "ending": 0.05}  # lengths and endings never rule a state out
     for name, values in seen.items():
         total = sum(values.values()) + unseen[name] if values else np.ones(n)
-        seen[name] = {value: np.log(x / total) for value, x in values.items()}
-        unseen[name] = np.log(unseen[name] / (total if name != "marker" else total.max()))
-    return RoleModel(roles, np.log(start / start.sum()), np.log(steps / steps.sum(axis=1, keepdims=True)), seen, unseen)
+        even = hint[name] / (len(values) + 1)
+        seen[name] = {value: np.log((1 - hint[name]) * x / total + even) for value, x in values.items()}
+        unseen[name] = np.log((1 - hint[name]) * unseen[name] / (total if name != "marker" else total.max()) + even)
+    with np.errstate(divide="ignore"):  # steps that can't be have the logarithm -inf
+        return RoleModel(roles, np.log(start / start.sum()), np.log(steps / steps.sum(axis=1, keepdims=True)), seen, unseen)
 
 
 def _turns(text: str, model: RoleModel) -> list[tuple[str, str]]:
     lines = text.split("\n")
+    states = iter(model.path([line for line in lines if line.strip()]))
     turns: list[tuple[str, list[str]]] = []
-    for line, state in zip(lines, model.path(lines), strict=True):
-        if state % 2 == 0:
-            found = _MARKER.match(line)
-            turns.append((model.roles[state // 2], [line[found.end() :] if found else line]))
+    for line in lines:
+        if not line.strip():
+            if turns:
+                turns[-1][1].append(line)
+        elif (state := next(states)) % 2 == 0:
+            turns.append((model.roles[state // 2], [_split(line)[1]]))
         else:
             turns[-1][1].append(line)
     return [(role, "\n".join(own).strip()) for role, own in turns]
@@ -128,10 +154,10 @@ def parse_transcripts(transcripts: DataFrame, model: RoleModel) -> DataFrame:
     """Adds turns (array of role and text) and chat (the canonical rendering) to each row with a ``text``.
 
     A turn is rendered as <|role|>, its text and <|end|>, each on lines of their own. Null and blank texts have
-    no turns and an empty chat. Every row is parsed alone, whole, in memory that grows with its lines only.
+    no turns and an empty chat, and blank lines before the first turn are left out. Every row is parsed alone, whole, in memory that grows with its lines only.
     Input columns named like a result are left out.
     """
-    kept = transcripts.select(*[F.col(f"`{c}`") for c in transcripts.columns if c not in ("turns", "chat")])
+    kept = packed(transcripts, "turns", "chat")
     shared = transcripts.sparkSession.sparkContext.broadcast(model)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,5 +168,5 @@ def parse_transcripts(transcripts: DataFrame, model: RoleModel) -> DataFrame:
             rows = pa.array([[{"role": r, "text": t} for r, t in own] for own in turns], kind)
             yield pa.RecordBatch.from_arrays([*batch.columns, rows, pa.array(chats, pa.string())], [*batch.schema.names, "turns", "chat"])
 
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema]
-    return kept.mapInArrow(parse, ", ".join([*fields, "turns array<struct<role:string,text:string>>, chat string"]))
+    parsed = kept.mapInArrow(parse, extended(kept.schema, "turns array<struct<role:string,text:string>>, chat string"))
+    return parsed.select(*unpacked(transcripts, "turns", "chat"), "turns", "chat")

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from orderlens.llm.jobs import pseudonymised_documents
 from orderlens.llm.pseudonyms import Pseudonyms, pseudonymise
 
 VALUES = [
@@ -25,10 +26,28 @@ def test_format_and_way_back(value):
     assert first == second
     shape = lambda s: re.sub(r"\d+" if "." in value and value.count(".") == 3 or value[1] == "/" or value[2] == "/" else r"\d", "9", re.sub(r"\B[A-Za-z]|(?<= )[A-Z]" if value.startswith("GB") else r"[a-z]", "a", s.split("@")[0]))
     assert shape(first) == shape(value)
-    assert pseudonyms.restore(new) == text
+    assert days(pseudonyms.restore(new)) == days(text)
     assert Pseudonyms("other").replace(text)[0] != new
 
 
+def days(text: str) -> str:
+    """The text with its dates in one spelling, as a restored date is the same day but may be written differently."""
+
+    def plain(found: re.Match) -> str:
+        a, b, c = map(int, re.split(r"\D", found[0]))
+        return str((a, b, c) if a > 31 else (c, b, a) if b <= 12 else (c, a, b))
+
+    return re.sub(r"(?<![\d/.-])(?:\d{4}([/.-])\d\d?\1\d\d?|\d\d?([/.-])\d\d?\2\d{4})(?![\d/-])", plain, text)
+
+
+@pytest.mark.parametrize("day", range(1, 29))
+def test_a_day_has_one_pseudonym_in_all_spellings(day):
+    spellings = [f"2001-02-{day:02d}", f"2001/2/{day}", f"{day:02d}.02.2001", f"{day}.2.2001", f"{day}/2/2001", *([f"2/{day}/2001", f"02/{day}/2001"] if day > 12 else [])]
+    new = [Pseudonyms("key").replace(text)[0] for text in spellings]
+    assert len(set(map(days, new))) == 1 and days(new[0]) != days(spellings[0])
+    assert {days(Pseudonyms("key").restore(text)) for text in new} == {days(spellings[0])}
+
+
 @pytest.mark.parametrize("value", ["AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "DE89 3704 0044 0532 0130 00"])
 @pytest.mark.parametrize("after", [" BIC GIBAATWW", " EUR 500", " A", " 2001-02-28"])
 def test_account_number_before_a_capital_word(value, after):
@@ -63,3 +82,8 @@ def test_table(spark):
     assert sorted(r.n_replaced for r in rows) == [0, 0, 0, 0, 1]
     assert [r.text for r in rows if r.doc_id == 1] == [None, ""]
     assert pseudonymise(frame.limit(0), "key").count() == 0
+
+
+def test_no_key(spark):
+    with pytest.raises(ValueError, match="secret key"):
+        pseudonymised_documents(spark, "anywhere")

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import random
+import time
+from itertools import product
 
-from orderlens.llm.transcripts import fit_roles, parse_transcripts
+import numpy as np
+
+from orderlens.llm.transcripts import _FEATURES, _seen, fit_roles, parse_transcripts
 
 LINES = "text string, lines array<struct<role:string,opens:boolean>>"
 
@@ -40,3 +44,29 @@ def test_odd_texts(spark):
     rows = parse_transcripts(docs, model).collect()
     assert sorted(len(r.turns) > 0 for r in rows) == [False, False, False, True, True]
     assert parse_transcripts(docs.limit(0), model).count() == 0
+
+
+def test_blank_lines_and_long_blanks(spark):
+    draw = random.Random(5)
+    model = fit_roles(spark.createDataFrame([chat(draw, ("System: ", "User: ", "Assistant: "), 0)[:2] for _ in range(300)], LINES))
+    texts = ["\n\n \nUser: Hi.\nAssistant: Yes.", "User: Hi.\n\n\nAssistant: Yes.\n", f"#a{' ' * 100_000}x\nUser: Hi.", f"{'*' * 100_000}a\nUser: Hi.", "\n" * 100_000 + "User: Hi."]
+    start = time.time()
+    rows = parse_transcripts(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), model).orderBy("id").collect()
+    assert time.time() - start < 20
+    assert [tuple(t) for t in rows[0].turns] == [tuple(t) for t in rows[1].turns] == [("user", "Hi."), ("assistant", "Yes.")]
+    assert all(tuple(r.turns[-1]) == ("user", "Hi.") for r in rows[2:])
+
+
+def test_path_is_the_likeliest_of_all(spark):
+    draw = random.Random(9)
+    model = fit_roles(spark.createDataFrame([chat(draw, ("System: ", "User: ", "Assistant: "), 0.3)[:2] for _ in range(40)], LINES))
+    lines = ["User: how?", "", "so.", "word word word.", "Bob: what?", "Assistant: yes."]
+
+    def score(path, text):
+        total = model.first[path[0]] + sum(model.steps[a, b] for a, b in zip(path, path[1:]))
+        return total + sum(model.seen[name].get(value, model.unseen[name])[s] for s, line in zip(path, text) for name, value in zip(_FEATURES, _seen(line)))
+
+    for _ in range(15):
+        text = [draw.choice(lines) for _ in range(draw.randint(1, 4))]
+        best = max(score(path, text) for path in product(range(6), repeat=len(text)))
+        assert np.isclose(score(model.path(text), text), best)
