@@ -1,7 +1,8 @@
 """Grades the severity of toxic language with a cumulative-link ordinal regression.
 
 The features of a text are the stems of its words: short prefixes, which also catch inflected and
-compounded forms of a word that was never seen whole. The regression has one weight for each stem and
+compounded forms of a word that was never seen whole, long words as a whole, and neighbouring characters in scripts
+that don't put spaces between words. The regression has one weight for each stem and
 one threshold for each step between grades, so all steps share the weights:
 P(grade >= k) = logistic(sum of stem weights - threshold k). The expected severity is the sum of these
 probabilities over all steps.
@@ -24,8 +25,10 @@ from pyspark.sql import functions as F
 from orderlens.llm.columns import extended, packed, unpacked
 from orderlens.llm.words import ALPHANUMERIC, CodeSet, Words, split_words, text_column
 
-#: Bytes of the prefixes that serve as stems.
+#: Bytes of the prefixes that serve as stems; longer words are stems as a whole, too.
 STEMS = (4, 6)
+#: Neighbouring characters that serve as stems in scripts whose characters take three bytes; many of them have no spaces.
+CHARACTERS = (2, 3)
 _COUNTED_AT_ONCE = 2 << 20
 
 
@@ -45,7 +48,18 @@ class SeverityModel:
 def _stems(part: Words) -> tuple[np.ndarray, np.ndarray]:
     """Stem codes and the text of each."""
     row = np.repeat(np.arange(len(part.rows) - 1), np.diff(part.rows))
-    return np.concatenate([part.stems(n).codes() for n in STEMS]), np.tile(row, len(STEMS))
+    codes, rows = [part.stems(n).codes() for n in STEMS], [row] * len(STEMS)
+    long = np.flatnonzero(part.ends - part.starts > max(STEMS))
+    codes.append(Words(part.first, part.data, part.starts[long], part.ends[long], part.rows).codes())
+    rows.append(row[long])
+    at = np.flatnonzero(part.data & 0xF0 == 0xE0)
+    word = np.searchsorted(part.starts, at, "right") - 1
+    for n in CHARACTERS if len(at) else ():
+        inside = at + 3 * n <= part.ends[word]
+        start = at[inside]
+        codes.append(Words(part.first, part.data, start, start + 3 * n, part.rows).codes())
+        rows.append(row[word[inside]])
+    return np.concatenate(codes), np.concatenate(rows)
 
 
 def _choose_stems(labelled: DataFrame, most: int, least_texts: int, least_surplus: float) -> np.ndarray:

@@ -42,3 +42,13 @@ def test_odd_texts_and_no_labels(spark):
     for some in (labelled.limit(0), labelled.where("grade = 0"), labelled.where("grade = 1")):
         assert {r.grade for r in grade_severity(docs, fit_severity(some)).collect()} == {0}
     assert grade_severity(docs.limit(0), fit_severity(labelled)).count() == 0
+
+
+def test_word_within_a_text_without_spaces(spark):
+    """The abusive word 罵鬼 is made up and never stands at the start."""
+    draw = random.Random(4)
+    prose = lambda: "".join(chr(draw.randint(0x4E00, 0x4EFF)) for _ in range(draw.randint(5, 60)))
+    texts = [(f"{prose()}{'罵鬼' if i % 3 == 0 else ''}{prose()}", int(i % 3 == 0)) for i in range(400)]
+    model = fit_severity(spark.createDataFrame(texts[:300], "text string, grade int"))
+    rows = grade_severity(spark.createDataFrame(texts[300:], "text string, true int"), model).collect()
+    assert sum((r.toxic_probability > 0.5) == (r.true > 0) for r in rows) >= 97
