@@ -95,6 +95,14 @@ def _telling(notices: list[tuple[str, list[str]]], idf: dict[str, float], least:
     return sorted(out)
 
 
+def _any_of(words: list[str]) -> str:
+    """A pattern for any of the words in a lower-case text; words are tried by their first letter."""
+    by_letter: dict[str, list[str]] = {}
+    for word in words:
+        by_letter.setdefault(word[0], []).append(re.escape(word[1:]))
+    return rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(f'{letter}(?:{"|".join(ends)})' for letter, ends in by_letter.items())})(?![\p{{L}}\p{{N}}])"
+
+
 def _best_notice(words: Column, notices: list[tuple[str, list[str]]], idf: dict[str, float], others: Column) -> Column:
     """The best notice for a line's distinct words, as a struct of score and licence.
 
@@ -129,22 +137,26 @@ def scan_licences(files: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICE
     total, counts = files.count(), _file_counts(files)
     used = {row["word"]: row["count"] for row in counts.where(F.col("word").isin(known)).collect()}
     idf = {w: math.log((1 + total) / (1 + used.get(w, 0))) + 1 for w in known}
-    telling = "|".join(map(re.escape, _telling(templates, idf, least)))
+    telling = _any_of(_telling(templates, idf, least))
 
     def with_telling(parts: Column) -> Column:
-        return F.filter(parts, lambda part: part.rlike(rf"(?iu)(?<![\p{{L}}\p{{N}}])({telling})(?![\p{{L}}\p{{N}}])"))
-
-    lines = with_telling(F.split("text", r"[\r\n]+"))
-    sentences = with_telling(F.flatten(F.transform(lines, lambda line: F.split(line, r"(?<=[.!?;])\s+"))))
-    # Lines of comment signs alone separate blocks like blank ones.
-    blocks = with_telling(F.split("text", r"(?:\r?\n[^\p{L}\p{N}\n]*+){2,}"))
-    parts = F.concat(lines, sentences, blocks)
-    words = F.array_distinct(F.transform(parts, lambda part: F.array_sort(F.array_remove(F.array_distinct(F.split(F.lower(part), _NOT_WORD)), ""))))
+        return F.filter(parts, lambda part: F.lower(part).rlike(telling))
+
     notice_words = F.array(*map(F.lit, known))
+    # Most files have no telling word at all, so one look decides on them. Each step keeps what the next ones use twice.
+    parts = (
+        files.withColumn("text", F.when(F.lower("text").rlike(telling), F.col("text")))
+        .withColumn("lines", with_telling(F.split("text", r"[\r\n]+")))
+        # Lines of comment signs alone separate blocks like blank ones.
+        .withColumn("blocks", with_telling(F.split("text", r"(?:\r?\n[^\p{L}\p{N}\n]*+){2,}")))
+        .withColumn("sentences", with_telling(F.flatten(F.transform("lines", lambda line: F.split(line, r"(?<=[.!?;])\s+")))))
+        .withColumn("parts", F.array_distinct(F.concat("lines", "blocks", "sentences")))
+    )
+    words = F.array_distinct(F.transform("parts", lambda part: F.array_sort(F.array_remove(F.array_distinct(F.split(F.lower(part), _NOT_WORD)), ""))))
     # No word weighs less than 1, so lines that miss the least cosine even at that weight are left out.
-    near = F.filter(words, lambda own: _best_notice(own, templates, idf, F.size(F.array_except(own, notice_words)))["score"] >= least)
+    near = F.filter("words", lambda own: _best_notice(own, templates, idf, F.size(F.array_except(own, notice_words)))["score"] >= least)
     folder = F.regexp_replace("path", r"/?[^/]*$", "").alias("folder")
-    rows = files.select(F.monotonically_increasing_id().alias("row"), "path", folder, near.alias("near")).checkpoint()
+    rows = parts.withColumn("words", words).select(F.monotonically_increasing_id().alias("row"), "path", folder, near.alias("near")).checkpoint()
     found = rows.select("row", F.explode("near").alias("words"))
     lines = found.select("words").distinct()
     weight = F.log((1 + total) / (1 + F.col("count"))) + 1
