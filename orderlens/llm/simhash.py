@@ -31,7 +31,7 @@ SEGMENTS = ((0, 22), (22, 21), (43, 21))
 _GENERATOR = 0b110001110101
 #: The most differing bits that the keys find for certain.
 MOST_BITS = 3
-_HASHED_AT_ONCE = 1 << 18
+_HASHED_AT_ONCE = 1 << 15
 
 
 def _syndromes() -> np.ndarray:

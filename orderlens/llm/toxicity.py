@@ -29,7 +29,7 @@ from orderlens.llm.words import ALPHANUMERIC, CodeSet, Words, split_words, text_
 STEMS = (4, 6)
 #: Neighbouring characters that serve as stems in scripts whose characters take three bytes; many of them have no spaces.
 CHARACTERS = (2, 3)
-_COUNTED_AT_ONCE = 2 << 20
+_COUNTED_AT_ONCE = 1 << 19
 
 
 @dataclass
