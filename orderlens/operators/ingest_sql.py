@@ -244,6 +244,17 @@ SELECT {_VALUES}, batch_id FROM (
   FROM checked c JOIN counting USING (batch_id) WHERE valid AND order_number NOT IN (SELECT order_number FROM order_book)
 ) WHERE pick = 1"""
 
+# Months of the order table that change when the latest delivery of each file replaces the earlier ones.
+RESTATED_MONTHS_SQL = f"""WITH old AS (
+  SELECT strftime(order_date, '%Y-%m') AS sales_month, count(*) AS n, sum(total_revenue) AS revenue FROM ({MERGED_ORDERS_SQL}) GROUP BY 1
+), new AS (
+  SELECT strftime(order_date, '%Y-%m') AS sales_month, count(*) AS n, sum(total_revenue) AS revenue FROM ({CORRECTED_ORDERS_SQL}) GROUP BY 1
+)
+SELECT sales_month, coalesce(old.n, 0) AS orders_before, coalesce(new.n, 0) AS orders_after,
+  CAST(coalesce(old.revenue, 0) AS DECIMAL(26,2)) AS revenue_before, CAST(coalesce(new.revenue, 0) AS DECIMAL(26,2)) AS revenue_after
+FROM old FULL JOIN new USING (sales_month)
+WHERE old.n IS DISTINCT FROM new.n OR old.revenue IS DISTINCT FROM new.revenue ORDER BY sales_month"""
+
 # Log of all files loaded in arrival order on top of order_book.
 SHARED_LOAD_SQL = f"""{_typed_cte(_ALL_LINES)}, firsts AS (
   SELECT batch_id FROM checked JOIN {_ALL_BATCHES} b USING (batch_id)

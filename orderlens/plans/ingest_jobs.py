@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import deliveries, validate
 from orderlens.operators.batches import batch_completeness, late_lines_by_file, rejection_summary
 from orderlens.operators.dedupe import first_line_per_order, first_valid_line_per_order, resent_order_changes
+from orderlens.operators.joins import keys_not_in
 from orderlens.operators.mistyped import mistyped_order_numbers
 from orderlens.plans.load import (
     load_latest_deliveries,
@@ -191,6 +192,22 @@ def corrected_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def restated_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months whose reported orders or revenue change once the waiting, corrected files replace the earlier ones.
+
+    The orders behind the changes and the invalid lines are written to a new run folder.
+    """
+    run = new_run_folder(spark, "restated")
+    staged = stage_lines(_all_deliveries(spark, tables_dir)[0], f"{run}/stage")
+    write_quarantine(staged, f"{run}/quarantine")
+    delivered, waiting = read_batches(spark, tables_dir), read_batches(spark, tables_dir, PENDING_BATCH_TABLE)
+    orders = deliveries.orders_before_and_after(staged_valid(staged), delivered, waiting).checkpoint()
+    stored = read_orders(spark, tables_dir)
+    unstored = keys_not_in(orders, stored, "order_number")
+    deliveries.restating_orders(unstored).write.parquet(f"{run}/restating_orders")
+    return deliveries.restated_months(unstored, stored)
+
+
 def shared_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two loaders, one for delivered and one for waiting files, take turns on one order table; returns their log."""
     run = new_run_folder(spark, "shared")

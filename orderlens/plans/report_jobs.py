@@ -6,9 +6,12 @@ builds the enriched view lazily and returns the report DataFrame without running
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlens.operators import backlog, bought_together, checks, customers, forecast, level_shifts, pricing, reports
+from orderlens.operators import backlog, bought_together, checks, customers, forecast, level_shifts, pricing, reports, returning
 from orderlens.operators.enrich import sales_view, view_fields
 from orderlens.plans.customer_days import add_customer_days, customers_of_periods
 from orderlens.plans.storage import part_name
@@ -267,6 +270,18 @@ def time_to_next_order(spark, tables_dir):
     return customers.time_to_next_order(orders_view(spark, tables_dir))
 
 
+def customer_return_forecast(spark, tables_dir, days=90):
+    """Chances of an order in the last ``days`` days of the table beside who did order; those of the coming days are written.
+
+    The chances for the days after the latest order go to a new run folder, for the sales team.
+    """
+    view = orders_view(spark, tables_dir).select("customer_id", "order_date")
+    latest = view.agg(F.max("order_date")).first()[0] or dt.date.today()
+    coming = returning.return_chances(view, latest, days).select("customer_id", "return_chance")
+    coming.write.parquet(f"{new_run_folder(spark, 'returning')}/return_chances")
+    return returning.return_chances(view, latest - dt.timedelta(days), days)
+
+
 def revenue_level_shifts(spark, tables_dir):
     return level_shifts.revenue_level_shifts(orders_view(spark, tables_dir))
 

@@ -32,6 +32,7 @@ CASES = {
     "resumable_load": (jobs.resumable_load, sql.LOAD_LOG_SQL, None, True),
     "redelivery_differences": (jobs.redelivery_differences, sql.REDELIVERY_DIFFERENCES_SQL, None, False),
     "corrected_orders": (jobs.corrected_orders, sql.CORRECTED_ORDERS_SQL, None, False),
+    "restated_months": (jobs.restated_months, sql.RESTATED_MONTHS_SQL, None, True),
     "shared_load": (jobs.shared_load, sql.SHARED_LOAD_SQL, None, False),
     "order_history": (jobs.order_history, sql.ORDER_HISTORY_SQL, None, False),
     "incremental_summary": (jobs.incremental_summary, sql.MERGED_MONTHLY_SUMMARY_SQL, None, True),
