@@ -7,12 +7,13 @@ position that holds it is a candidate, which must lie far enough from both ends
 the whole window to fit, and whose words must equal all words of the window.
 
 Two passes read the documents: one counts the benchmark's shingles, one finds the windows. Neither
-shuffles the documents. The index of windows is broadcast in blocks of at most ``block_windows``
-windows, so its size is bounded; a larger benchmark takes one pass for each block.
+shuffles the documents. A benchmark of more than ``block_windows`` windows is dealt into blocks of items, each
+read, counted and broadcast on its own with two passes, so no more than one block is held at a time.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,6 +27,8 @@ from orderlens.llm.words import ALPHANUMERIC, CodeSet, mix, split_words, text_co
 
 _SPANS = "array<struct<start:int,end:int,item_id:string>>"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+#: The words that ``ALPHANUMERIC`` tells apart, upper case included.
+_WORD = r"[0-9A-Za-z[^\x00-\x7F]]+"
 
 
 def _shingles(codes: np.ndarray, size: int) -> np.ndarray:
@@ -53,7 +56,7 @@ class _Windows:
 
 
 def _item_windows(benchmark: DataFrame, window: int, shingle: int) -> tuple[list[_Windows], list[str | None]]:
-    rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).collect()
+    rows = benchmark.collect()
     texts = pa.array([row[1] for row in rows], pa.large_string()).fill_null("")
     by_size: dict[int, tuple[list[np.ndarray], list[np.ndarray]]] = {}
     for part in split_words(texts, ALPHANUMERIC):
@@ -131,16 +134,49 @@ class _Prefixes:
         return start[same], window[same]
 
 
-def _find_windows(documents: DataFrame, index: Broadcast, item_ids: Broadcast) -> DataFrame:
+def _indexes(
+    documents: DataFrame, benchmark: DataFrame, window: int, shingle: int, block_windows: int
+) -> Iterator[tuple[list[_Prefixes], list[str | None]]]:
+    """The benchmark's windows by their necessary shingles, with the item ids, in blocks of ``block_windows`` at most."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
+    # An item has no more windows than words.
+    most = items.agg(F.sum(F.regexp_count("text", F.lit(_WORD)))).first()[0] or 0
+    # Some room is left, as items are dealt by chance.
+    parts = 1 if most <= block_windows else math.ceil(1.25 * most / block_windows)
+    for part in range(parts):
+        dealt = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part) if parts > 1 else items
+        groups, item_ids = _item_windows(dealt, window, shingle)
+        lookups = {
+            size: CodeSet(np.concatenate([g.shingles().reshape(-1) for g in groups if g.shingle == size]))
+            for size in {g.shingle for g in groups}
+        }
+        counts = _count_shingles(documents, lookups) if groups else {}
+        block: list[_Prefixes] = []
+        room = block_windows
+        for group in groups:
+            at = 0
+            while at < len(group.words):
+                if not room:
+                    yield block, item_ids
+                    block, room = [], block_windows
+                own = slice(at, at + room)
+                some = _Windows(group.size, group.shingle, group.words[own], group.items[own])
+                block.append(_Prefixes.of(some, lookups[group.shingle], counts[group.shingle]))
+                at, room = at + len(some.words), room - len(some.words)
+        yield block, item_ids
+
+
+def _find_windows(documents: DataFrame, index: Broadcast) -> DataFrame:
     names = [field.name for field in documents.schema if field.name != "text"]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, item_ids = index.value
         for batch in batches:
             n_words, spans = np.zeros(batch.num_rows, np.int64), [[] for _ in range(batch.num_rows)]
             for part in split_words(text_column(batch, "text"), ALPHANUMERIC):
                 codes = part.codes()
                 n_words[part.first : part.first + len(part.rows) - 1] = np.diff(part.rows)
-                for prefixes in index.value:
+                for prefixes in block:
                     start, window = prefixes.find(codes, part.rows)
                     item, size = prefixes.windows.items[window], prefixes.windows.size
                     order = np.lexsort((start, item))
@@ -152,7 +188,7 @@ def _find_windows(documents: DataFrame, index: Broadcast, item_ids: Broadcast) -
                     last = np.append(first[1:], len(start))[: len(first)] - 1
                     for a, b in zip(first, last, strict=True):
                         base = part.rows[text[a]]
-                        spans[part.first + text[a]].append((int(start[a] - base), int(start[b] + size - base), item_ids.value[item[a]]))
+                        spans[part.first + text[a]].append((int(start[a] - base), int(start[b] + size - base), item_ids[item[a]]))
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("item_id", pa.string())]))
             columns = [batch.column(name) for name in names]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(n_words), pa.array(spans, kind)], [*names, "n_words", "matches"])
@@ -187,30 +223,12 @@ def find_benchmark_passages(
     """
     sc = documents.sparkSession.sparkContext
     docs = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    groups, item_ids = _item_windows(benchmark, window, shingle)
-    lookups = {
-        size: CodeSet(np.concatenate([g.shingles().reshape(-1) for g in groups if g.shingle == size]))
-        for size in {g.shingle for g in groups}
-    }
-    counts = _count_shingles(docs, lookups) if groups else {}
-    blocks: list[list[_Prefixes]] = [[]]
-    room = block_windows
-    for group in groups:
-        at = 0
-        while at < len(group.words):
-            if not room:
-                blocks.append([])
-                room = block_windows
-            part = slice(at, at + room)
-            some = _Windows(group.size, group.shingle, group.words[part], group.items[part])
-            blocks[-1].append(_Prefixes.of(some, lookups[group.shingle], counts[group.shingle]))
-            at, room = at + len(some.words), room - len(some.words)
-    names = sc.broadcast(item_ids)
-    if len(blocks) == 1:
-        found = _find_windows(docs, sc.broadcast(blocks[0]), names)
+    indexes = [sc.broadcast(index) for index in _indexes(docs, benchmark, window, shingle, block_windows)]
+    if len(indexes) == 1:
+        found = _find_windows(docs, indexes[0])
     else:
         keyed = docs.withColumn("_code", F.xxhash64("text"))
-        parts = [_find_windows(keyed, sc.broadcast(b), names).withColumn("_block", F.lit(i)) for i, b in enumerate(blocks)]
+        parts = [_find_windows(keyed, index).withColumn("_block", F.lit(i)) for i, index in enumerate(indexes)]
         whole = parts[0]
         for part in parts[1:]:
             whole = whole.unionByName(part)

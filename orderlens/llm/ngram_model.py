@@ -11,7 +11,8 @@ p(w | h) = (c(h, w) + prior * p(w)) / (c(h) + prior).
 
 The broadcast holds the counts for at most ``block_bytes`` bytes of training text: a corpus has fewer
 distinct words and pairs than bytes, so its size has a bound. A larger corpus is scored in several
-passes, each with the counts of one class of words, and a text's score is the sum over the passes.
+passes, each with the counts of one class of words, and a text's score is the sum over the passes. There
+is one pass for every ``block_keys`` distinct words and pairs, whose number grows far slower than the text.
 """
 
 from __future__ import annotations
@@ -80,6 +81,19 @@ def _at_level(codes: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
     return code, mix(code) | np.uint64(1)
 
 
+def _distinct_keys(training: DataFrame, parts: int) -> int:
+    """Distinct words and pairs of the texts, about: those whose codes fall in the first of ``parts`` equal ranges, times ``parts``."""
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in split_words(text_column(batch, "text"), NOT_BLANK):
+                codes, before, _ = _tokens(part)
+                keys = np.concatenate([codes, _pair(before, codes)])
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(keys[_share(keys, parts) == 0]).view(np.int64))], ["key"])
+
+    return training.select("text").mapInArrow(chosen, "key long").distinct().count() * parts
+
+
 def _count(training: DataFrame, segments: int, blocks: int) -> DataFrame:
     """Counts of words (kind 0) and pairs (kind 1), packed by segment and block."""
 
@@ -209,6 +223,7 @@ def score_texts(
     prior: float = 500.0,
     base: float = 1.5,
     block_bytes: int = 2 << 30,
+    block_keys: int = 128 << 20,
     segment_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Adds the log10 probability of each text of ``documents`` under a model of the texts of ``training``.
@@ -224,9 +239,13 @@ def score_texts(
     kept_columns = unpacked(documents, "text", "n_tokens", "n_known", "train_tokens", "base_score", "score")
     results = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     docs = packed(documents, *results)
-    total = training.agg(F.sum(F.octet_length(F.col("text").cast("string")) + 1)).first()[0] or 1
+    texts = training.select(F.col("text").cast("string").alias("text"))
+    total = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     blocks, segments = math.ceil(total / block_bytes), max(64, math.ceil(total / segment_bytes))
-    built = _build(_count(training.select(F.col("text").cast("string").alias("text")), segments, blocks), blocks, base).checkpoint()
+    if blocks > 1:
+        # One range for every 16 MiB of text: small corpora are counted exactly, large ones to a few percent.
+        blocks = min(blocks, math.ceil(_distinct_keys(texts, 1 + (total >> 24)) / block_keys) or 1)
+    built = _build(_count(texts, segments, blocks), blocks, base).checkpoint()
     n_all, v_all = (int(x or 0) for x in built.agg(F.sum("n"), F.sum("v")).first())
     if blocks > 1:
         docs = docs.withColumn("_code", F.xxhash64("text"))

@@ -30,7 +30,7 @@ def plain(text, items, window):
     return len(own), len(hit), sorted(found)
 
 
-@pytest.mark.parametrize("block_windows", [1_000_000, 7])
+@pytest.mark.parametrize("block_windows", [1_000_000, 30, 7])
 def test_matches_plain_search(spark, block_windows):
     draw = random.Random(3)
     text = lambda n: " ".join(draw.choice(["a", "B", "c", "é", "d-e", "zz9"]) for _ in range(n))

@@ -9,7 +9,7 @@ from collections import Counter
 
 import pytest
 
-from orderlens.llm.ngram_model import score_texts
+from orderlens.llm.ngram_model import _distinct_keys, score_texts
 
 
 def tokens(text: str | None) -> list[str]:
@@ -17,8 +17,8 @@ def tokens(text: str | None) -> list[str]:
     return [*re.findall(r"[^\x20\x09-\x0D]+", lower), "</s>"]
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 30, 3000])
-def test_scores(spark, block_bytes):
+@pytest.mark.parametrize("block_bytes,block_keys", [(1 << 30, 1 << 27), (3000, 10), (3000, 1 << 27)])
+def test_scores(spark, block_bytes, block_keys):
     draw = random.Random(5)
     follow = {w: [draw.choice("abcdefgh") for _ in range(3)] for w in "abcdefgh"}
 
@@ -32,7 +32,7 @@ def test_scores(spark, block_bytes):
     docs = [(i, text(40)) for i in range(10)] + [(20, None), (21, ""), (22, "new " * 5 + "x" * 90), (1, "a"), (1, "a"), (None, "bééé a")]
     got = score_texts(
         spark.createDataFrame([(*d, 7) for d in docs], "doc_id long, text string, score int"),
-        spark.createDataFrame(train, "doc_id long, text string"), prior=5.0, block_bytes=block_bytes,
+        spark.createDataFrame(train, "doc_id long, text string"), prior=5.0, block_bytes=block_bytes, block_keys=block_keys,
     ).collect()
     c = Counter(w for _, t in train for w in tokens(t))
     pairs = Counter(p for _, t in train for p in zip(["<s>", *tokens(t)], tokens(t), strict=False))
@@ -63,3 +63,12 @@ def test_empty_tables(spark):
     row = score_texts(docs, docs.limit(0)).first()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0)
     assert score_texts(docs.limit(0), docs).count() == 0
+
+
+def test_distinct_words_and_pairs(spark):
+    draw = random.Random(1)
+    texts = [" ".join(str(int(draw.paretovariate(0.3)) % 20_000) for _ in range(400)) for _ in range(200)]
+    exact = len({w for t in texts for w in tokens(t)}) + len({p for t in texts for p in zip(["<s>", *tokens(t)], tokens(t), strict=False)})
+    frame = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert _distinct_keys(frame, 1) == exact
+    assert _distinct_keys(frame, 20) == pytest.approx(exact, rel=0.1)
