@@ -18,8 +18,9 @@ def _pairs_of(visits: DataFrame, within: int) -> DataFrame:
     earlier = visits.select("customer_id", F.col("product_id").alias("p"), F.col("day").alias("from_day"), F.explode(F.array(stretch, stretch + 1)).alias("stretch"))
     later = visits.select("customer_id", F.col("product_id").alias("q"), "day", stretch.alias("stretch"))
     near = F.col("day").between(F.col("from_day"), F.col("from_day") + within) & (F.col("p") != F.col("q"))
+    # Both sides grow with the orders, so neither may be broadcast, however small Spark takes it to be.
     return (
-        earlier.join(later, ["customer_id", "stretch"])
+        earlier.join(later.hint("merge"), ["customer_id", "stretch"])
         .where(near)
         .select("customer_id", F.least("p", "q").alias("product_a"), F.greatest("p", "q").alias("product_b"))
         .distinct()
@@ -39,21 +40,30 @@ def _shared_by(pairs: DataFrame, visits: DataFrame, within: int) -> DataFrame:
     return both.where(F.arrays_overlap("days", "near")).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("heavy"))
 
 
+def _heaviest_buyers(weights: DataFrame, most: int) -> list[int]:
+    """At most ``most`` customers, those with more than twice the visits of the heaviest of all others.
+
+    A customer closer to the others costs little more than they do.
+    """
+    top = weights.orderBy(F.col("count").desc(), "customer_id").limit(most + 1).collect()
+    return [r.customer_id for r in top[:most] if r["count"] > 2 * top[-1]["count"]]
+
+
 def products_bought_together(view: DataFrame, within: int = 30, least_customers: int = 5) -> DataFrame:
     """Pairs of products that at least ``least_customers`` share, and more than if customers bought them independently.
 
     A customer shares a pair if it ordered both products at most ``within`` days apart. ``lift`` is the number of
     customers who share the pair over the number expected from how many customers each product has.
 
-    No such pair is missed, though the heaviest buyers never list their pairs: of ``least_customers`` who share a pair,
-    at least one is not among the ``least_customers - 1`` heaviest. So only pairs of the others are
-    listed, and the heaviest buyers are then asked about these. Products with too few customers are left out first.
+    No such pair is missed, though the heaviest buyers, fewer than ``least_customers``, never list their pairs: of
+    ``least_customers`` who share a pair, all but these are among the others. So only pairs that enough of the others share
+    are kept, and the heaviest buyers are then asked about these. Products with too few customers are left out first.
     """
     visits = view.select("customer_id", "product_id", F.unix_date("order_date").alias("day")).distinct().checkpoint()
     customers = visits.groupBy("product_id", "customer_id").count().groupBy("product_id").agg(F.count(F.lit(1)).alias("customers"))
     common = broadcast_if_small(customers.where(F.col("customers") >= least_customers).checkpoint())
     weights = visits.groupBy("customer_id").count().checkpoint()
-    heaviest = [r.customer_id for r in weights.orderBy(F.col("count").desc(), "customer_id").limit(least_customers - 1).collect()]
+    heaviest = _heaviest_buyers(weights, least_customers - 1)
     kept = visits.join(common, "product_id", "left_semi")
     heavy = F.col("customer_id").isin(heaviest)
 

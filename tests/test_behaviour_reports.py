@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.operators import behaviour_sql as sql
+from orderlens.operators import bought_together
 from orderlens.operators.bought_together import products_bought_together
 from orderlens.operators.customers import buying_episodes
 from orderlens.operators.level_shifts import mean_ranks, revenue_level_shifts, stretch_starts
@@ -73,6 +74,18 @@ def test_pairs_with_heavy_buyers(spark, heavy):
     assert {(r.product_a, r.product_b): r.shared_customers for r in products_bought_together(orders).collect()} == want and want
 
 
+def test_heavy_buyers_are_asked_about_few_pairs(spark, monkeypatch):
+    """Of nine customers one buys all the time; eight share the products 1 and 2, and each has a pair of its own."""
+    asked, shared_by = [], bought_together._shared_by
+    monkeypatch.setattr(bought_together, "_shared_by", lambda pairs, *rest: asked.extend(pairs.collect()) or shared_by(pairs, *rest))
+    rows = [(0, p, day) for p in range(1, 11) for day in range(0, 1000, 20)]
+    for c in range(1, 9):
+        rows += [(c, 1, 0), (c, 2, 0), (c, 1, 100 * c), *[(c, 2 + k, 100 * k) for k in range(1, 9)]]
+    orders = spark.createDataFrame([(c, p, DAY + dt.timedelta(d)) for c, p, d in rows], "customer_id int, product_id int, order_date date")
+    products_bought_together(orders).collect()
+    assert [(r.product_a, r.product_b) for r in asked] == [(1, 2)]
+
+
 def test_mistyped_numbers_against_all_pairs(spark):
     draw = random.Random(4)
     number = lambda: "".join(draw.choice("aAé1") for _ in range(draw.randint(1, 5)))
