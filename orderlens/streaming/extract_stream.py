@@ -1,8 +1,9 @@
 """Streaming ingestion of extract files as they arrive.
 
 Extract lines arrive as files in a source folder (one Parquet file with the extract-line columns
-per delivered file). A Structured Streaming file source picks them up oldest first, several to a
-micro-batch, so the stored table is not scanned anew for every file; every micro-batch runs the same validated load as a batch job through ``foreachBatch``:
+per delivered file). A Structured Streaming file source picks them up oldest first, as many to a
+micro-batch as hold a given number of bytes: each micro-batch scans the stored table once, so their number
+must not grow with that of the files. Every micro-batch runs the same validated load as a batch job through ``foreachBatch``:
 
 - stage and validate the lines, write invalid ones to the quarantine;
 - keep the first valid line per order (earliest received file, then lowest line);
@@ -57,12 +58,15 @@ class ExtractStream:
             added = self.table.appended().filter(F.col(PART_COLUMN) == part).select(*ORDER_COLUMNS)
             apply_new_orders(added, self.summary_path, refresh=epoch_id + 1, writer=self.work_path)
 
-    def start(self, source_path: str, files_per_trigger: int = 8, available_now: bool = True) -> StreamingQuery:
-        """Start the stream over ``source_path``; with ``available_now`` it stops when caught up."""
+    def start(self, source_path: str, bytes_per_trigger: int = 1 << 30, available_now: bool = True) -> StreamingQuery:
+        """Start the stream over ``source_path``; with ``available_now`` it stops when caught up.
+
+        A micro-batch takes the files that wait, up to ``bytes_per_trigger``, but at least one.
+        """
         spark = self.table.spark
         lines = (
             spark.readStream.schema(EXTRACT_LINE_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_trigger)
+            .option("maxBytesPerTrigger", bytes_per_trigger)
             .parquet(source_path)
         )
         writer = lines.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint_path)

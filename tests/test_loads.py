@@ -140,6 +140,13 @@ def test_a_stream_and_a_merge_refresh_one_summary(spark, scratch):
     assert [(r.sales_month, r.total_orders) for r in read_summary(spark, path).collect()] == [("2021-01", 2)]
 
 
+def test_small_deliveries_share_a_micro_batch(spark, scratch):
+    extract(spark, [line(1, i, f"S{i}") for i in range(200)]).repartition(20).write.parquet(f"{scratch}/arrivals")
+    table = OrderTable(spark, f"{scratch}/parts")
+    ExtractStream(table, batches(spark), f"{scratch}/stream").start(f"{scratch}/arrivals").awaitTermination()
+    assert [r["count"] for r in table.appended().groupBy("part").count().collect()] == [200]
+
+
 def test_loaders_take_turns_and_restart(spark, scratch):
     lines, files = extract(spark, LINES), batches(spark)
     table = OrderTable(spark, f"{scratch}/parts")
