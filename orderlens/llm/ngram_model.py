@@ -35,6 +35,8 @@ _ODD, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1342543DE82EF95)
 _LOW, _HALF = np.uint64(0xFFFFFFFF), np.uint64(32)
 #: Tokens that a task counts before it sends the counts on.
 _COUNTED_AT_ONCE = 2 << 20
+#: Bytes of text scored at once: each token takes some hundred bytes meanwhile.
+_SCORED_BYTES = 512 << 10
 _PROBES, _BITS_PER_ENTRY = 5, 10
 
 
@@ -71,6 +73,23 @@ def _summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return codes[first], np.add.reduceat(counts[order], first) if len(codes) else counts
 
 
+def _tally(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes and how often each occurs; sorts ``codes`` in place, which saves a copy."""
+    codes.sort()
+    first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]])) if len(codes) else np.zeros(0, np.int64)
+    return codes[first], np.diff(first, append=len(codes))
+
+
+def _count_bytes(counts: np.ndarray) -> bytes:
+    """Counts in the smallest integers that hold them: most pairs occur a few times only."""
+    return counts.astype(np.min_scalar_type(counts.max())).tobytes()
+
+
+def _read_counts(codes: bytes, counts: bytes) -> np.ndarray:
+    """What ``_count_bytes`` wrote for as many codes."""
+    return np.frombuffer(counts, f"u{len(counts) * 8 // len(codes)}")
+
+
 def _levels(counts: np.ndarray, base: float) -> np.ndarray:
     return 1 + np.floor(np.log(counts) / math.log(base) + 1e-9).astype(np.int64)
 
@@ -97,15 +116,19 @@ def _distinct_keys(training: DataFrame, parts: int) -> int:
 def _count(training: DataFrame, segments: int, blocks: int) -> DataFrame:
     """Counts of words (kind 0) and pairs (kind 1), packed by segment and block."""
 
+    # The least code of each segment.
+    least = np.array([-(-(s << 32) // segments) << 32 for s in range(segments)], np.uint64)
+
     def packed(kind: int, block: int, codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        bounds = np.searchsorted(_share(codes, segments), np.arange(segments + 1))
+        bounds = np.append(np.searchsorted(codes, least), len(codes))
         full = np.flatnonzero(np.diff(bounds))
-        slices = [slice(bounds[s], bounds[s + 1]) for s in full]
+        # Sorted codes lie one segment after the other, so they are sent as they are, without a copy.
+        offsets = (8 * np.append(bounds[full], len(codes))).astype(np.int32)
         return pa.RecordBatch.from_arrays(
             [
                 pa.array(full), pa.array(np.full(len(full), block)), pa.array(np.full(len(full), kind)),
-                pa.array([codes[s].tobytes() for s in slices], pa.binary()),
-                pa.array([counts[s].astype(np.int64).tobytes() for s in slices], pa.binary()),
+                pa.Array.from_buffers(pa.binary(), len(full), [None, pa.py_buffer(offsets), pa.py_buffer(codes)]),
+                pa.array([_count_bytes(counts[bounds[s] : bounds[s + 1]]) for s in full], pa.binary()),
             ],
             ["segment", "block", "kind", "codes", "counts"],
         )
@@ -114,19 +137,19 @@ def _count(training: DataFrame, segments: int, blocks: int) -> DataFrame:
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
         def flush() -> Iterator[pa.RecordBatch]:
-            codes, before = (np.concatenate(x) for x in zip(*held, strict=True))
+            codes, pairs = (np.concatenate(x) for x in zip(*held, strict=True))
             held.clear()
-            word, n = np.unique(codes, return_counts=True)
             for block in range(blocks):
-                yield packed(0, block, word, n)
-            own = _block(codes, blocks)
+                yield packed(1, block, *_tally(pairs[_block(codes, blocks) == block] if blocks > 1 else pairs))
+            del pairs
+            word, n = _tally(codes)
             for block in range(blocks):
-                at = own == block
-                yield packed(1, block, *np.unique(_pair(before[at], codes[at]), return_counts=True))
+                yield packed(0, block, word, n)
 
         for batch in batches:
             for part in split_words(text_column(batch, "text"), NOT_BLANK):
-                held.append(_tokens(part)[:2])
+                codes, before, _ = _tokens(part)
+                held.append((codes, _pair(before, codes)))
                 if sum(len(codes) for codes, _ in held) >= _COUNTED_AT_ONCE:
                     yield from flush()
         if held:
@@ -143,8 +166,9 @@ def _build(counts: DataFrame, blocks: int, base: float) -> DataFrame:
         whole = []
         for k in (0, 1):
             rows = [i for i in np.flatnonzero(kind == k)]
-            codes = np.frombuffer(b"".join(table["codes"][int(i)].as_py() for i in rows), np.uint64)
-            n = np.frombuffer(b"".join(table["counts"][int(i)].as_py() for i in rows), np.int64)
+            sent = [(table["codes"][int(i)].as_py(), table["counts"][int(i)].as_py()) for i in rows]
+            codes = np.frombuffer(b"".join(c for c, _ in sent), np.uint64)
+            n = np.concatenate([np.zeros(0, np.int64), *[_read_counts(*x) for x in sent]], dtype=np.int64, casting="unsafe")
             whole.append(_summed(codes, n))
         (words, n), (pairs, m) = whole
         keys, levels = np.concatenate([words, pairs]), np.concatenate([_levels(n, base), _levels(m, base)])
@@ -198,18 +222,29 @@ class _Counts:
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         return np.where(self.words[at] == words, self.counts[at].astype(np.int64), 0)
 
+    def _set(self, bit: np.ndarray) -> np.ndarray:
+        # Signed places: numpy would first convert unsigned ones.
+        byte = self.bits.take((bit >> np.uint64(3)).view(np.int64))
+        return (byte >> (bit.astype(np.uint8) & np.uint8(7)) & np.uint8(1)).view(bool)
+
     def quantised(self, codes: np.ndarray) -> np.ndarray:
         """The middle of the range of counts that share a key's highest unbroken level; 0 if it has none."""
         level, left = np.zeros(len(codes), np.int64), np.arange(len(codes))
         segment = _share(codes, self.segments).astype(np.int64)
+        at, size = self.at[segment], self.size[segment]
         asked = 1
         while len(left):
-            code, step = _at_level(codes[left], asked)
-            for i in range(_PROBES):
-                part = segment[left]
-                bit = self.at[part] + _share(code + np.uint64(i) * step, self.size[part])
-                there = (self.bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                left, code, step = left[there], code[there], step[there]
+            code, step = _at_level(codes, asked)
+            # The first probe rules out most keys that are not there; the others are few enough to ask the rest at once.
+            there = np.flatnonzero(self._set(at + _share(code, size)))
+            codes, left, at, size, code, step = (x[there] for x in (codes, left, at, size, code, step))
+            there = np.ones(len(left), bool)
+            for _ in range(1, _PROBES):
+                code += step
+                there &= self._set(at + _share(code, size))
+            if not there.all():
+                there = np.flatnonzero(there)
+                codes, left, at, size = (x[there] for x in (codes, left, at, size))
             level[left] = asked
             asked += 1
         low = np.ceil(self.base ** np.maximum(level - 1, 0) - 1e-6)
@@ -260,7 +295,7 @@ def score_texts(
             counts: _Counts = shared.value
             for batch in batches:
                 out = np.zeros((4, batch.num_rows))
-                for part in split_words(text_column(batch, "text"), NOT_BLANK):
+                for part in split_words(text_column(batch, "text"), NOT_BLANK, slice_bytes=_SCORED_BYTES):
                     codes, before, bounds = _tokens(part)
                     word, which = np.unique(np.concatenate([codes, before]), return_inverse=True)
                     known, context = counts.exact(word), counts.quantised(word)

@@ -103,16 +103,16 @@ def text_column(batch: pa.RecordBatch, name: str) -> pa.Array:
     return batch.column(name).cast(pa.large_string()).fill_null("")
 
 
-def split_words(texts: pa.Array, kept: np.ndarray, lower: bool = True) -> Iterator[Words]:
+def split_words(texts: pa.Array, kept: np.ndarray, lower: bool = True, slice_bytes: int = SLICE_BYTES) -> Iterator[Words]:
     """The words of each text of a ``text_column``; a word is a longest run of bytes that ``kept`` marks.
 
-    Without ``lower``, ``data`` holds the bytes as they are.
+    Without ``lower``, ``data`` holds the bytes as they are. Whole texts of up to ``slice_bytes`` come together.
     """
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + slice_bytes, "right")) - 1)
         part, bounds = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         part = _LOWER[part] if lower else part
         inside = np.zeros(len(part) + 2, bool)

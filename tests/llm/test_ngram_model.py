@@ -8,8 +8,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from orderlens.llm.ngram_model import _distinct_keys, score_texts
+from orderlens.llm.ngram_model import _count, _distinct_keys, score_texts
 
 
 def tokens(text: str | None) -> list[str]:
@@ -72,3 +73,13 @@ def test_distinct_words_and_pairs(spark):
     frame = spark.createDataFrame([(t,) for t in texts], "text string")
     assert _distinct_keys(frame, 1) == exact
     assert _distinct_keys(frame, 20) == pytest.approx(exact, rel=0.1)
+
+
+def test_counts_take_few_bytes_and_stay_exact(spark):
+    texts = spark.createDataFrame([(" ".join(f"w{i}" for i in range(5000)),), ("a " * 70_000,)], "text string")
+    keys, count_bytes = _count(texts, 64, 1).agg(F.sum(F.octet_length("codes") / 8), F.sum(F.octet_length("counts"))).first()
+    assert count_bytes < 2 * keys
+    scored = score_texts(spark.createDataFrame([("a",)], "text string"), texts).first()
+    n, v = 75_002, 5002
+    assert scored.train_tokens == n
+    assert scored.base_score == pytest.approx(math.log10(70_000.5 / (n + 0.5 * (v + 1))) + math.log10(2.5 / (n + 0.5 * (v + 1))))
