@@ -18,7 +18,7 @@ from orderlens.functions.parsing import (
     parse_unsigned_int,
     unsigned_int_from_text,
 )
-from orderlens.functions.text import present_text, strip_blanks
+from orderlens.functions.text import strip_blanks, unless_missing
 from orderlens.schema import AMOUNT_COLUMNS, DATE_COLUMNS, INTEGER_COLUMNS, ORDER_VALUE_COLUMNS, TEXT_LIMITS
 
 LINE_KEYS = ("batch_id", "line_number")
@@ -89,14 +89,21 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 
     Columns: batch_id, line_number, delivered_order_number, the 13 stored value columns (NULL
     where a field is missing or does not parse) and ``reasons`` (array of failed rules, empty for a
-    valid line). Three stacked projections (present text, typed values, rules) let each field be
-    cleaned and parsed once; Catalyst keeps them apart because the parsed values are reused.
+    valid line). Four stacked projections (stripped text, present text, typed values, rules) let each field
+    be stripped, compared and parsed once; Catalyst keeps them apart because their values are reused. The
+    rules are listed for invalid lines only, as filtering that list costs more than checking a valid line.
     """
-    texts = spread_over_cores(lines).select(
+    stripped = spread_over_cores(lines).select(
         *LINE_KEYS,
         "corrupt_line",
         F.col("order_number").alias("delivered_order_number"),
-        *[present_text(_source(name)).alias(f"_text_{name}") for name in ORDER_VALUE_COLUMNS],
+        *[strip_blanks(_source(name)).alias(f"_text_{name}") for name in ORDER_VALUE_COLUMNS],
+    )
+    texts = stripped.select(
+        *LINE_KEYS,
+        "corrupt_line",
+        "delivered_order_number",
+        *[unless_missing(F.col(f"_text_{name}")).alias(f"_text_{name}") for name in ORDER_VALUE_COLUMNS],
     )
     typed = texts.select(
         *LINE_KEYS,
@@ -106,12 +113,16 @@ def typed_lines(lines: DataFrame) -> DataFrame:
         *[_typed_value(name, F.col(f"_text_{name}")).alias(name) for name in ORDER_VALUE_COLUMNS],
     )
     checks: list[Column] = [F.when(F.col("corrupt_line").isNotNull(), F.lit("line does not have 13 fields"))]
+    valid = F.col("corrupt_line").isNull()
     for name in ORDER_VALUE_COLUMNS:
+        # A missing field has no value either.
+        valid &= F.col(name).isNotNull()
         text = F.col(f"_text_{name}")
         source = _source(name)
         checks.append(F.when(text.isNull(), F.lit(f"{source} is missing")))
         if name in TEXT_LIMITS:
             limit = TEXT_LIMITS[name]
+            valid &= F.char_length(text) <= limit
             checks.append(F.when(F.char_length(text) > limit, F.lit(f"{source} is longer than {limit} characters")))
         else:
             checks.append(F.when(text.isNotNull() & F.col(name).isNull(), F.lit(f"{source} {_failure(name)}")))
@@ -119,7 +130,7 @@ def typed_lines(lines: DataFrame) -> DataFrame:
         *LINE_KEYS,
         "delivered_order_number",
         *ORDER_VALUE_COLUMNS,
-        F.array_compact(F.array(*checks)).alias("reasons"),
+        F.when(valid, F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*checks))).alias("reasons"),
     )
 
 

@@ -22,7 +22,7 @@ from orderlens.operators.checks import order_date_range, row_count
 from orderlens.operators.dedupe import first_line_per_order
 from orderlens.operators.deliveries import latest_deliveries
 from orderlens.operators.enrich import register_view
-from orderlens.operators.joins import keys_not_in
+from orderlens.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, keys_not_in
 from orderlens.operators.validate import is_valid, rejected_lines, typed_lines, valid_lines
 from orderlens.plans.storage import OrderTable, replace_table
 from orderlens.schema import ORDER_COLUMNS, ORDER_VALUE_COLUMNS
@@ -63,6 +63,19 @@ def quarantine_lines(lines: DataFrame, quarantine_path: str) -> DataFrame:
     return lines.sparkSession.read.schema(rejected.schema).parquet(quarantine_path)
 
 
+def orders_not_stored(staged: DataFrame, batches: DataFrame, stored: DataFrame, few_lines: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """The first valid staged line of every order that ``stored`` does not hold.
+
+    The orders of many lines go straight from the choice of the first line into the join with the stored ones,
+    as both steps need them dealt out and sorted by order number. Those of a few lines are written
+    once before, because ``keys_not_in`` reads them more than once to spare the stored table a shuffle.
+    """
+    kept = first_line_per_order(staged_valid(staged), batches)
+    if staged.filter(F.col(LINE_STATUS) == "valid").count() > few_lines:
+        return kept.join(broadcast_if_small(stored.select("order_number"), few_lines), "order_number", "left_anti")
+    return keys_not_in(kept.checkpoint(eager=True), stored, "order_number")
+
+
 def stamp(rows: DataFrame, at: dt.datetime) -> DataFrame:
     """Set ``created_at`` to one load time for every row of the run."""
     return rows.withColumn("created_at", F.lit(at).cast(TimestampNTZType()))
@@ -117,9 +130,7 @@ def merge_new_orders(
     at = merge_time or dt.datetime.now()
     staged = stage_lines(lines, stage_path)
     write_quarantine(staged, quarantine_path)
-    # Kept once: the key check below reads the kept orders more than once.
-    kept = first_line_per_order(staged_valid(staged), batches).checkpoint(eager=True)
-    new_orders = keys_not_in(kept, table.read(without_part=part), "order_number")
+    new_orders = orders_not_stored(staged, batches, table.read(without_part=part))
     table.write_part(stamp(new_orders, at), part)
     return table.read()
 

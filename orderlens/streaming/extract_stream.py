@@ -25,9 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.operators.dedupe import first_line_per_order
-from orderlens.operators.joins import keys_not_in
-from orderlens.plans.load import stage_lines, staged_valid, stamp, write_quarantine
+from orderlens.plans.load import orders_not_stored, stage_lines, stamp, write_quarantine
 from orderlens.plans.storage import PART_COLUMN, OrderTable, part_name
 from orderlens.plans.summary import apply_new_orders
 from orderlens.schema import EXTRACT_LINE_SCHEMA, ORDER_COLUMNS
@@ -50,9 +48,7 @@ class ExtractStream:
         part = part_name(self.work_path, epoch_id)
         staged = stage_lines(lines, f"{self.work_path}/stage/epoch={epoch_id}")
         write_quarantine(staged, f"{self.work_path}/quarantine/epoch={epoch_id}")
-        # Kept once: the key check below reads the kept orders more than once.
-        kept = first_line_per_order(staged_valid(staged), self.batches).checkpoint(eager=True)
-        new_orders = keys_not_in(kept, self.table.read(without_part=part), "order_number")
+        new_orders = orders_not_stored(staged, self.batches, self.table.read(without_part=part))
         self.table.write_part(stamp(new_orders, dt.datetime.now()), part)
         if self.summary_path is not None:
             added = self.table.appended().filter(F.col(PART_COLUMN) == part).select(*ORDER_COLUMNS)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.operators.dedupe import first_valid_line_per_order
 from orderlens.operators.validate import typed_lines
 from orderlens.plans import resume
-from orderlens.plans.load import load_order_extract, merge_new_orders
+from orderlens.plans.load import load_order_extract, merge_new_orders, orders_not_stored, stage_lines
 from orderlens.plans.resume import BatchLoader, Feed, load_in_turns
 from orderlens.plans.storage import OrderTable, part_name, write_date_layout
 from orderlens.plans.summary import apply_new_orders, create_summary, read_summary
@@ -84,6 +84,17 @@ def test_merge_keeps_stored_orders(spark, scratch):
     assert got == {"X1": 9, "X2": 1, "X3": 1, "x3": 1}
 
 
+def test_new_orders_of_many_lines(spark, scratch):
+    staged = stage_lines(extract(spark, LINES), f"{scratch}/stage")
+    stored = spark.createDataFrame([("X1",), ("X9",), (None,)], "order_number string")
+    for few_lines in (0, 100):
+        new = orders_not_stored(staged, batches(spark), stored, few_lines)
+        assert {(r.order_number, r.batch_id, r.line_number) for r in new.collect()} == {("X2", 2, 3), ("X3", 1, 4), ("x3", 3, 3)}
+    # Of many lines, the orders are dealt out once for both steps, and the stored numbers once.
+    plan = orders_not_stored(staged, batches(spark), stored, 0)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(order_number") == 2
+
+
 def test_restarted_load_matches_uninterrupted_load(spark, scratch):
     lines, files = extract(spark, LINES), batches(spark)
     whole = BatchLoader(OrderTable(spark, f"{scratch}/a/parts"), f"{scratch}/a/work").run(lines, files)
